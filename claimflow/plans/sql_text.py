@@ -69,3 +69,43 @@ drug AS (SELECT f.* FROM fills f JOIN list l ON f.NDC = l.ndc),
 cond_p AS (SELECT * FROM cond WHERE Patient_ID <> ''),
 drug_p AS (SELECT * FROM drug WHERE Patient_ID <> '')
 """
+
+
+def std_text_sql(x: str) -> str:
+    return f"nullif({strip_sql(x)}, '')"
+
+
+def std_diagnosis_sql(x: str) -> str:
+    return f"nullif(upper(replace({strip_sql(x)}, '.', '')), '')"
+
+
+def quantity_sql(x: str) -> str:
+    t = strip_sql(x)
+    return f"(CASE WHEN regexp_full_match({t}, '-?[0-9]+(\\.[0-9]+)?') THEN try_cast({t} AS DECIMAL(12,3)) END)"
+
+
+def days_supply_sql(x: str) -> str:
+    t = strip_sql(x)
+    return f"(CASE WHEN regexp_full_match({t}, '[0-9]+') THEN try_cast({t} AS INTEGER) END)"
+
+
+STD_MEDICAL_SQL = f"""SELECT {std_text_sql('Patient_ID')} AS Patient_ID,
+  {std_diagnosis_sql('Diagnosis_Code_1')} AS Diagnosis_Code_1, {std_diagnosis_sql('Diagnosis_Code_2')} AS Diagnosis_Code_2,
+  {std_diagnosis_sql('Diagnosis_Code_3')} AS Diagnosis_Code_3, {std_diagnosis_sql('Diagnosis_Code_4')} AS Diagnosis_Code_4,
+  {date_sql('Service_Date')} AS Service_Date, {amount_sql('Amount_Paid')} AS Amount_Paid,
+  {amount_sql('Amount_Billed')} AS Amount_Billed, Received_At FROM medical_claims"""
+
+STD_PHARMACY_SQL = f"""SELECT {std_text_sql('Patient_ID')} AS Patient_ID, {clean_ndc_sql(std_text_sql('NDC'))} AS NDC,
+  {date_sql('Fill_Date')} AS Fill_Date, {quantity_sql('Quantity')} AS Quantity,
+  {days_supply_sql('Days_Supply')} AS Days_Supply, upper({std_text_sql('Drug_Name')}) AS Drug_Name, Pharmacy_ID,
+  {amount_sql('Amount_Paid')} AS Amount_Paid, Received_At FROM pharmacy_claims"""
+
+REJECT_MEDICAL_SQL = f"""SELECT * EXCLUDE (reason), reason IS NULL AS valid, reason FROM (SELECT *,
+  CASE WHEN Patient_ID IS NULL OR Diagnosis_Code_1 IS NULL OR Service_Date IS NULL OR Amount_Paid IS NULL
+            OR Amount_Billed IS NULL THEN 'missing_field'
+       WHEN Service_Date > DATE '2017-12-31' THEN 'future_date' END AS reason FROM ({STD_MEDICAL_SQL}))"""
+
+REJECT_PHARMACY_SQL = f"""SELECT * EXCLUDE (reason), reason IS NULL AS valid, reason FROM (SELECT *,
+  CASE WHEN Patient_ID IS NULL OR NDC IS NULL OR Fill_Date IS NULL THEN 'missing_field'
+       WHEN NOT {is_ndc11_sql('NDC')} THEN 'bad_ndc'
+       WHEN Fill_Date > DATE '2017-12-31' THEN 'future_date' END AS reason FROM ({STD_PHARMACY_SQL}))"""
