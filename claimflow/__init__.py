@@ -12,3 +12,20 @@ The package is a set of plain functions from DataFrames to DataFrames:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Send claimflow's own functions to Python workers by value.
+
+    Arrow-batched functions (the workbook decoder, the streaming state
+    functions, the match model's scorer) are pickled with their code, so
+    executors need no installed copy of the package.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
