@@ -561,6 +561,24 @@ SELECT CAST(row_number() OVER (ORDER BY patients DESC, NDC) AS INTEGER) AS rank,
        CAST(patients AS BIGINT) AS patients, CAST(fills AS BIGINT) AS fills
 FROM per ORDER BY patients DESC, NDC LIMIT {TOP_DRUGS}"""
 
+def _proper_ndc_sql(x: str) -> str:
+    t = strip_sql(x)
+    p = f"string_split({t}, '-')"
+    return (
+        f"(CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{4}}-[0-9]{{2}}') THEN '0' || replace({t}, '-', '') "
+        f"WHEN regexp_full_match({t}, '[0-9]{{5}}-[0-9]{{3}}-[0-9]{{2}}') THEN {p}[1] || '0' || {p}[2] || {p}[3] "
+        f"WHEN regexp_full_match({t}, '[0-9]{{5}}-[0-9]{{4}}-[0-9]') THEN {p}[1] || {p}[2] || '0' || {p}[3] "
+        f"WHEN regexp_full_match({t}, '[0-9]{{5}}-[0-9]{{4}}-[0-9]{{2}}') THEN replace({t}, '-', '') "
+        f"WHEN regexp_full_match({t}, '[0-9]{{1,11}}') THEN lpad({t}, 11, '0') END)"
+    )
+
+
+NDC_MISREAD_SPELLINGS_SQL = f"""SELECT ndc_raw, cleaned, proper, fills FROM (
+  SELECT NDC AS ndc_raw, {clean_ndc_sql('NDC')} AS cleaned, {_proper_ndc_sql('NDC')} AS proper,
+         CAST(count(*) AS BIGINT) AS fills
+  FROM pharmacy_claims WHERE NDC IS NOT NULL GROUP BY NDC)
+WHERE proper IS NOT NULL AND proper <> cleaned"""
+
 RESPELLED_DUPLICATE_FILLS_SQL = f"""WITH {COHORT_CTES}
 SELECT *, CAST(count(*) AS BIGINT) AS spellings FROM fills
 GROUP BY ALL HAVING count(*) >= 2"""
