@@ -1,8 +1,11 @@
 """Approximate aggregates with stated error bounds.
 
-* Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a 1%
-  relative standard deviation, so a 10% error is a ten-sigma event. The sketch
-  is a partial aggregate: a hot group costs one small register array per task.
+* Distinct counts use the Apache DataSketches HLL sketch (``hll_sketch_agg``)
+  with 2^14 buckets, a relative standard error near 0.8%, so a 10% error is a
+  twelve-sigma event. Small groups stay exact: the sketch keeps a list of
+  hashed coupons until it fills up. The sketch is a partial aggregate (a hot
+  group costs one small sketch per task) and sketches merge, so daily sketches
+  can be rolled up without rescanning.
 * Quantiles use the Greenwald-Khanna summary behind ``percentile_approx``; the
   accuracy parameter bounds the rank error by n / accuracy.
 * Frequent codes are counted exactly: a grouped count with map-side combine
@@ -15,18 +18,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the HyperLogLog++ distinct counts.
-DISTINCT_RSD = 0.01
+# log2 of the HLL sketch's bucket count: 14 gives a relative standard error near 0.8%.
+HLL_LG_K = 14
 # percentile_approx accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_per_group(df: DataFrame, group: list[Column | str], value: Column | str,
-                              rows_name: str, estimate_name: str, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Exact row count and estimated distinct ``value`` count per group."""
+                              rows_name: str, estimate_name: str, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Exact row count and estimated distinct ``value`` count per group (NULL values are not counted)."""
     return df.groupBy(*group).agg(
         F.count(F.lit(1)).alias(rows_name),
-        F.approx_count_distinct(value, rsd).alias(estimate_name),
+        F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).alias(estimate_name),
     )
 
 
