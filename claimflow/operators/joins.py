@@ -97,3 +97,20 @@ def salted_join(
 
     joined = salted(left, left_cols, True).join(salted(right, right_cols, False), [*keys, "_salt"], "inner")
     return joined.select(*keys, *left_cols, *right_cols)
+
+
+def join_fanout(left: DataFrame, right: DataFrame, left_key: str, right_key: str, value=None) -> DataFrame:
+    """How many rows an inner equi-join makes per key value, without making them.
+
+    Per key: n rows on the left, m on the right and n x m joined rows (not
+    max(n, m)). ``value`` restricts the report to one key value. Both sides are
+    counted with partial aggregation, so a hot key costs one row per task.
+    """
+    if value is not None:
+        left = left.where(F.col(left_key) == F.lit(value))
+        right = right.where(F.col(right_key) == F.lit(value))
+    n = left.groupBy(F.col(left_key).alias("key")).agg(F.count(F.lit(1)).alias("left_rows"))
+    m = right.groupBy(F.col(right_key).alias("key")).agg(F.count(F.lit(1)).alias("right_rows"))
+    return n.join(m, "key").select(
+        "key", "left_rows", "right_rows", (F.col("left_rows") * F.col("right_rows")).alias("joined_rows")
+    )

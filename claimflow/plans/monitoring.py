@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimflow.functions import clean_ndc, parse_amount, parse_claim_date, strip_ws
@@ -162,3 +162,127 @@ PAID_AMOUNTS_BY_MONTH_SQL = f"""SELECT CAST(date_trunc('month', d) AS DATE) AS m
 FROM (SELECT {date_sql('Service_Date')} AS d, {amount_sql('Amount_Paid')} AS paid
       FROM (SELECT DISTINCT * FROM medical_claims))
 WHERE d IS NOT NULL AND paid IS NOT NULL GROUP BY 1"""
+
+
+# ---------------------------------------------------------------------------
+# Feed profiles
+# ---------------------------------------------------------------------------
+
+# A day is flagged when its share of repeated rows is this many times the table's overall share and its
+# repeat count is this many binomial standard deviations above what that share predicts.
+REPEAT_SHARE_FACTOR = 3.0
+REPEAT_SIGMAS = 4.0
+
+
+def duplicate_deliveries(medical: DataFrame, pharmacy: DataFrame, factor: float = REPEAT_SHARE_FACTOR) -> DataFrame:
+    """Per table and arrival date: rows, distinct rows and the share of exact repeats; days far above the
+    table's usual repeat share (a batch loaded twice) are flagged.
+
+    Flagged: share > factor x usual share, and repeats > rows x usual + 4
+    binomial standard deviations, so a tiny day with one repeat is not flagged.
+
+    Exact copies share their Received_At, so copies always fall on one date.
+    Each table is grouped once by all its columns (map-side combined), then per
+    date; the per-date table is bounded by the calendar.
+    """
+    def per_day(df: DataFrame, name: str) -> DataFrame:
+        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        return copies.groupBy(F.to_date("Received_At").alias("received_date")).agg(
+            F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
+        ).withColumn("table_name", F.lit(name))
+
+    days = per_day(medical, tables.MEDICAL).unionByName(per_day(pharmacy, tables.PHARMACY))
+    whole = Window.partitionBy("table_name")
+    usual = (F.sum("rows").over(whole) - F.sum("distinct_rows").over(whole)) / F.sum("rows").over(whole)
+    repeats = F.col("rows") - F.col("distinct_rows")
+    share = repeats / F.col("rows")
+    expected = F.col("rows") * usual
+    spread = F.sqrt(F.col("rows") * usual * (1 - usual))
+    return days.select(
+        "table_name", "received_date", F.col("rows").cast("bigint").alias("rows"),
+        F.col("distinct_rows").cast("bigint").alias("distinct_rows"), share.alias("repeat_share"),
+        ((share > factor * usual) & (repeats > expected + REPEAT_SIGMAS * spread)).alias("flagged"),
+    )
+
+
+def ndc_format_profile(pharmacy: DataFrame) -> DataFrame:
+    """Per arrival month and raw drug-code format: fills, and how many of them carried outer white space."""
+    t = strip_ws("NDC")
+    fmt = (
+        F.when(F.col("NDC").isNull(), F.lit("null"))
+        .when(t == "", F.lit("empty"))
+        .when(t.rlike(r"\A[0-9]{11}\z"), F.lit("digits_11"))
+        .when(t.rlike(r"\A[0-9]{5}-[0-9]{4}-[0-9]{2}\z"), F.lit("dashed_5_4_2"))
+        .when(t.rlike(r"\A[0-9]{4}-[0-9]{4}-[0-9]{2}\z"), F.lit("dashed_4_4_2"))
+        .when(t.rlike(r"\A[0-9]{5}-[0-9]{3}-[0-9]{2}\z"), F.lit("dashed_5_3_2"))
+        .when(t.rlike(r"\A[0-9]{5}-[0-9]{4}-[0-9]\z"), F.lit("dashed_5_4_1"))
+        .when(t.rlike(r"\A[0-9]{1,10}\z"), F.lit("short_digits"))
+        .otherwise(F.lit("other"))
+    )
+    return pharmacy.groupBy(F.trunc("Received_At", "month").alias("received_month"), fmt.alias("ndc_format")).agg(
+        F.count(F.lit(1)).alias("fills"),
+        F.count_if(F.col("NDC") != t).alias("padded_fills"),
+    )
+
+
+def patient_id_quality(medical: DataFrame, pharmacy: DataFrame) -> DataFrame:
+    """Per table and arrival date: rows with a NULL, empty or white-space-padded patient ID."""
+    def one(df: DataFrame, name: str) -> DataFrame:
+        pid = F.col("Patient_ID")
+        return df.groupBy(F.lit(name).alias("table_name"), F.to_date("Received_At").alias("received_date")).agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(pid.isNull()).alias("null_ids"),
+            F.count_if(pid == "").alias("empty_ids"),
+            F.count_if((pid != "") & (strip_ws(pid) != pid)).alias("padded_ids"),
+        )
+
+    return one(medical, tables.MEDICAL).unionByName(one(pharmacy, tables.PHARMACY))
+
+
+def run_duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    return duplicate_deliveries(tables.medical(spark, root), tables.pharmacy(spark, root))
+
+
+def run_ndc_format_profile(spark: SparkSession, root: str) -> DataFrame:
+    return ndc_format_profile(tables.pharmacy(spark, root))
+
+
+def run_patient_id_quality(spark: SparkSession, root: str) -> DataFrame:
+    return patient_id_quality(tables.medical(spark, root), tables.pharmacy(spark, root))
+
+
+def _per_day_sql(table: str) -> str:
+    return f"""SELECT '{table}' AS table_name, CAST(Received_At AS DATE) AS received_date, sum(n) AS rows,
+  count(*) AS distinct_rows FROM (SELECT *, count(*) AS n FROM {table} GROUP BY ALL) GROUP BY 2"""
+
+
+DUPLICATE_DELIVERIES_SQL = f"""WITH d AS ({_per_day_sql('medical_claims')} UNION ALL {_per_day_sql('pharmacy_claims')}),
+u AS (SELECT table_name, (sum(rows) - sum(distinct_rows)) / sum(rows) AS usual FROM d GROUP BY 1)
+SELECT d.table_name, received_date, CAST(rows AS BIGINT) AS rows, CAST(distinct_rows AS BIGINT) AS distinct_rows,
+  (rows - distinct_rows) / rows AS repeat_share,
+  (rows - distinct_rows) / rows > {REPEAT_SHARE_FACTOR} * usual
+    AND rows - distinct_rows > rows * usual + {REPEAT_SIGMAS} * sqrt(rows * usual * (1 - usual)) AS flagged
+FROM d JOIN u USING (table_name)"""
+
+_T = strip_sql("NDC")
+NDC_FORMAT_PROFILE_SQL = f"""SELECT CAST(date_trunc('month', Received_At) AS DATE) AS received_month,
+  CASE WHEN NDC IS NULL THEN 'null' WHEN {_T} = '' THEN 'empty'
+       WHEN regexp_full_match({_T}, '[0-9]{{11}}') THEN 'digits_11'
+       WHEN regexp_full_match({_T}, '[0-9]{{5}}-[0-9]{{4}}-[0-9]{{2}}') THEN 'dashed_5_4_2'
+       WHEN regexp_full_match({_T}, '[0-9]{{4}}-[0-9]{{4}}-[0-9]{{2}}') THEN 'dashed_4_4_2'
+       WHEN regexp_full_match({_T}, '[0-9]{{5}}-[0-9]{{3}}-[0-9]{{2}}') THEN 'dashed_5_3_2'
+       WHEN regexp_full_match({_T}, '[0-9]{{5}}-[0-9]{{4}}-[0-9]') THEN 'dashed_5_4_1'
+       WHEN regexp_full_match({_T}, '[0-9]{{1,10}}') THEN 'short_digits' ELSE 'other' END AS ndc_format,
+  CAST(count(*) AS BIGINT) AS fills, CAST(count(*) FILTER (WHERE NDC <> {_T}) AS BIGINT) AS padded_fills
+FROM pharmacy_claims GROUP BY 1, 2"""
+
+
+def _pid_sql(table: str) -> str:
+    return f"""SELECT '{table}' AS table_name, CAST(Received_At AS DATE) AS received_date, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(*) FILTER (WHERE Patient_ID IS NULL) AS BIGINT) AS null_ids,
+  CAST(count(*) FILTER (WHERE Patient_ID = '') AS BIGINT) AS empty_ids,
+  CAST(count(*) FILTER (WHERE Patient_ID <> '' AND {strip_sql('Patient_ID')} <> Patient_ID) AS BIGINT) AS padded_ids
+FROM {table} GROUP BY 1, 2"""
+
+
+PATIENT_ID_QUALITY_SQL = f"{_pid_sql('medical_claims')} UNION ALL {_pid_sql('pharmacy_claims')}"

@@ -88,6 +88,14 @@ def write_csv(df: DataFrame, path: str, *, mode: str = "overwrite", partitions:
     )
 
 
+def output_partitions(spark: SparkSession, per_core: int = 2) -> int:
+    """Two output partitions per executor core: executors x cores x ``per_core`` (1 executor, 2 cores if unset)."""
+    conf = spark.sparkContext.getConf()
+    executors = int(conf.get("spark.executor.instances", "1") or 1)
+    cores = int(conf.get("spark.executor.cores", "2") or 2)
+    return per_core * executors * cores
+
+
 def write_parquet(df: DataFrame, path: str, *, partitions: int | None = None, partition_by: list[str] | None = None,
                   mode: str = "overwrite") -> None:
     """Write Parquet, replacing earlier output by default.

@@ -101,3 +101,20 @@ def test_broadcast_only_below_the_bound(spark):
     assert row_count_at_most(small, 5) and not row_count_at_most(small, 4)
     plan = small.join(broadcast_if_small(spark.range(3), 3), "id")._jdf.queryExecution().executedPlan().toString()
     assert "Broadcast" in plan
+
+
+def test_sort_by_patient_compares_text(spark):
+    from claimflow.operators.reshape import sort_by_patient
+
+    df = spark.createDataFrame([("2",), ("10",), ("1",)], "Patient_ID string")
+    assert [r.Patient_ID for r in sort_by_patient(df).collect()] == ["1", "10", "2"]
+
+
+def test_join_fanout_is_n_times_m(spark):
+    from claimflow.operators.joins import join_fanout
+
+    a = spark.createDataFrame([("J",), ("J",), ("K",)], "x string")
+    b = spark.createDataFrame([("J",), ("J",), ("J",), ("L",)], "y string")
+    rows = join_fanout(a, b, "x", "y", "J").collect()
+    assert [(r.key, r.left_rows, r.right_rows, r.joined_rows) for r in rows] == [("J", 2, 3, 6)]
+    assert a.join(b, a.x == b.y).where("x = 'J'").count() == 6
