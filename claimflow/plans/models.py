@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -119,9 +118,14 @@ def alias_match_model(accounts: DataFrame, inquiries: DataFrame, holdout: int =
         )
     )
     model = LogisticRegression(maxIter=50, regParam=0.001).fit(training)
+    # Score with a native expression of the learned weights: no model object travels to the executors.
+    weights = [float(w) for w in model.coefficients.toArray()]
+    margin = F.lit(float(model.intercept))
+    for name, w in zip(FEATURES, weights):
+        margin = margin + F.lit(w) * F.col(name)
     targets = labels.where(F.col("_label").isNull() | (F.col("inquiry_id") % holdout == 0)).select("inquiry_id")
-    scored = model.transform(assembler.transform(cands.join(targets, "inquiry_id", "left_semi"))).select(
-        "inquiry_id", "account_id", vector_to_array("probability")[1].alias("p")
+    scored = cands.join(targets, "inquiry_id", "left_semi").select(
+        "inquiry_id", "account_id", (1 / (1 + F.exp(-margin))).alias("p")
     )
     best = scored.groupBy("inquiry_id").agg(F.max_by("account_id", "p").alias("_acc"), F.max("p").alias("_p"))
     return targets.join(best, "inquiry_id", "left").select(
