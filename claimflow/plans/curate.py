@@ -128,20 +128,38 @@ def curate_pharmacy(pharmacy: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     return _one_row_per_claim(checked.where("valid"), PHARMACY_STD_COLUMNS)
 
 
-def split_layers(checked: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write valid rows to the clean layer and rejected rows, with their reason, to quarantine.
+def split_layers(checked: DataFrame, path: str) -> tuple[str, str]:
+    """Write checked rows once, partitioned by validity: valid rows form the clean layer, rejected rows
+    (with their reason) the quarantine. Returns (clean_path, quarantine_path).
 
-    Both writes replace earlier output; together they hold every input row once.
+    One pass standardises and checks every row; together the two layers hold
+    every input row exactly once. A rerun replaces both.
     """
-    write_parquet(checked.where("valid").drop("valid", "reason"), clean_path)
-    write_parquet(checked.where("NOT valid").drop("valid"), quarantine_path)
+    checked.write.mode("overwrite").partitionBy("valid").parquet(path)
+    return f"{path}/valid=true", f"{path}/valid=false"
+
+
+def read_layer(spark: SparkSession, layer_path: str, columns: list[str]) -> DataFrame:
+    """One layer written by ``split_layers``, with the given columns (empty when no row landed there)."""
+    from claimflow.sources.files import path_exists
+
+    root = layer_path.rsplit("/", 1)[0]
+    stored = spark.read.parquet(root)
+    wanted = "true" in layer_path.rsplit("=", 1)[1]
+    if not path_exists(spark, layer_path):
+        return stored.limit(0).select(*columns)
+    return stored.where(F.col("valid") == F.lit(wanted)).select(*columns)
 
 
 def curate_job(checked: DataFrame, std_columns: list[str], out_dir: str) -> str:
-    """Quarantine rejected rows and store the curated mart; a rerun replaces both. Returns the mart path."""
-    write_parquet(checked.where("NOT valid").drop("valid"), f"{out_dir}/quarantine")
+    """Quarantine rejected rows, keep the clean layer and store the curated mart; a rerun replaces all three.
+
+    Returns the mart path.
+    """
+    spark = checked.sparkSession
+    clean, _ = split_layers(checked, f"{out_dir}/layers")
     mart = f"{out_dir}/mart"
-    write_parquet(_one_row_per_claim(checked.where("valid"), std_columns), mart)
+    write_parquet(_one_row_per_claim(read_layer(spark, clean, [*std_columns, "Received_At"]), std_columns), mart)
     return mart
 
 
@@ -191,24 +209,18 @@ def run_standardize_pharmacy_formats(spark: SparkSession, root: str) -> DataFram
 
 
 def run_reject_invalid_medical(spark: SparkSession, root: str) -> DataFrame:
-    """Split into the clean layer and quarantine, then return both, read back, with valid and reason."""
-    out = work_dir(spark, "reject-medical")
-    split_layers(reject_invalid_medical(tables.medical(spark, root)), f"{out}/clean", f"{out}/quarantine")
-    return _read_split(spark, out)
+    """Split into the clean layer and quarantine, then return both layers read back, with valid and reason."""
+    checked = reject_invalid_medical(tables.medical(spark, root))
+    path = work_dir(spark, "reject-medical")
+    split_layers(checked, path)
+    return spark.read.parquet(path).select(*checked.columns)
 
 
 def run_reject_invalid_pharmacy(spark: SparkSession, root: str) -> DataFrame:
-    out = work_dir(spark, "reject-pharmacy")
-    split_layers(reject_invalid_pharmacy(tables.pharmacy(spark, root)), f"{out}/clean", f"{out}/quarantine")
-    return _read_split(spark, out)
-
-
-def _read_split(spark: SparkSession, out: str) -> DataFrame:
-    clean = spark.read.parquet(f"{out}/clean").withColumn("valid", F.lit(True)).withColumn(
-        "reason", F.lit(None).cast("string")
-    )
-    rejected = spark.read.parquet(f"{out}/quarantine").withColumn("valid", F.lit(False))
-    return clean.unionByName(rejected.select(*clean.columns))
+    checked = reject_invalid_pharmacy(tables.pharmacy(spark, root))
+    path = work_dir(spark, "reject-pharmacy")
+    split_layers(checked, path)
+    return spark.read.parquet(path).select(*checked.columns)
 
 
 def run_curate_medical_claims(spark: SparkSession, root: str) -> DataFrame:

@@ -13,9 +13,9 @@ from claimflow.sources import tables
 
 def test_reject_splits_every_row_once(spark, small_dir, scratch):
     checked = curate.reject_invalid_pharmacy(tables.pharmacy(spark, small_dir))
-    curate.split_layers(checked, f"{scratch}/clean", f"{scratch}/quarantine")
-    clean = spark.read.parquet(f"{scratch}/clean").count()
-    rejected = spark.read.parquet(f"{scratch}/quarantine")
+    clean_path, quarantine_path = curate.split_layers(checked, f"{scratch}/layers")
+    clean = spark.read.parquet(clean_path).count()
+    rejected = spark.read.parquet(quarantine_path)
     assert clean + rejected.count() == tables.pharmacy(spark, small_dir).count()
     assert rejected.where(F.col("reason").isNull()).count() == 0
     assert {r.reason for r in rejected.select("reason").distinct().collect()} <= {"missing_field", "bad_ndc", "future_date"}
