@@ -139,16 +139,14 @@ def split_layers(checked: DataFrame, path: str) -> tuple[str, str]:
     return f"{path}/valid=true", f"{path}/valid=false"
 
 
-def read_layer(spark: SparkSession, layer_path: str, columns: list[str]) -> DataFrame:
-    """One layer written by ``split_layers``, with the given columns (empty when no row landed there)."""
-    from claimflow.sources.files import path_exists
+def read_layers(spark: SparkSession, checked: DataFrame, path: str) -> DataFrame:
+    """Both layers written by ``split_layers`` from ``checked``, read back with its schema.
 
-    root = layer_path.rsplit("/", 1)[0]
-    stored = spark.read.parquet(root)
-    wanted = "true" in layer_path.rsplit("=", 1)[1]
-    if not path_exists(spark, layer_path):
-        return stored.limit(0).select(*columns)
-    return stored.where(F.col("valid") == F.lit(wanted)).select(*columns)
+    The schema is given rather than inferred, so ``valid`` comes back as a boolean (partition
+    inference would make it a string) and a folder where no row landed reads as empty.
+    A filter on ``valid`` prunes to one layer's files.
+    """
+    return spark.read.schema(checked.schema).parquet(path).select(*checked.columns)
 
 
 def curate_job(checked: DataFrame, std_columns: list[str], out_dir: str) -> str:
@@ -156,10 +154,11 @@ def curate_job(checked: DataFrame, std_columns: list[str], out_dir: str) -> str:
 
     Returns the mart path.
     """
-    spark = checked.sparkSession
-    clean, _ = split_layers(checked, f"{out_dir}/layers")
+    layers = f"{out_dir}/layers"
+    split_layers(checked, layers)
+    clean = read_layers(checked.sparkSession, checked, layers).where("valid")
     mart = f"{out_dir}/mart"
-    write_parquet(_one_row_per_claim(read_layer(spark, clean, [*std_columns, "Received_At"]), std_columns), mart)
+    write_parquet(_one_row_per_claim(clean, std_columns), mart)
     return mart
 
 
@@ -213,14 +212,14 @@ def run_reject_invalid_medical(spark: SparkSession, root: str) -> DataFrame:
     checked = reject_invalid_medical(tables.medical(spark, root))
     path = work_dir(spark, "reject-medical")
     split_layers(checked, path)
-    return spark.read.parquet(path).select(*checked.columns)
+    return read_layers(spark, checked, path)
 
 
 def run_reject_invalid_pharmacy(spark: SparkSession, root: str) -> DataFrame:
     checked = reject_invalid_pharmacy(tables.pharmacy(spark, root))
     path = work_dir(spark, "reject-pharmacy")
     split_layers(checked, path)
-    return spark.read.parquet(path).select(*checked.columns)
+    return read_layers(spark, checked, path)
 
 
 def run_curate_medical_claims(spark: SparkSession, root: str) -> DataFrame:
