@@ -94,3 +94,54 @@ def test_attach_alias_ids_covers_every_account(spark, small_dir):
     fact = identity.attach_alias_ids(accounts, groups)
     assert fact.count() == accounts.select("account_id").distinct().count()
     assert fact.where("alias_key IS NULL").count() == 0
+
+
+def test_pairs_on_made_up_name_edge_cases(spark):
+    # Made-up contacts: repeated letters, swapped letters (two edits, which share a deleted
+    # spelling but must not pair), accented letters, one-letter names, exact copies, pairs
+    # across a grid-cell border and different last names.
+    rows = [
+        ("k01", "anna", "smith", 40.0, -70.0),
+        ("k02", "ana", "smith", 40.01, -70.01),
+        ("k03", "abc", "lee", 10.0, 10.0),
+        ("k04", "bca", "lee", 10.0, 10.0),
+        ("k05", "ab", "lee", 10.0, 10.0),
+        ("k06", "ba", "lee", 10.0, 10.0),
+        ("k07", "josé", "díaz", -33.0, 151.0),
+        ("k08", "jose", "díaz", -33.0, 151.0),
+        ("k09", "zoë", "díaz", -33.0, 151.0),
+        ("k10", "john", "roe", 5.0, 5.0),
+        ("k11", "john", "roe", 5.0, 5.0),
+        ("k12", "john", "roe", 5.0, 5.0),
+        ("k13", "jon", "roe", 5.0, 5.0),
+        ("k14", "a", "ng", 0.059999, 1.0),
+        ("k15", "b", "ng", 0.060001, 1.0),
+        ("k16", "mary", "poe", 0.119, 0.119),
+        ("k17", "mary", "poe", 0.121, 0.121),
+        ("k18", "mary", "doe", 0.121, 0.121),
+        ("k19", "mary", "poe", 0.2, 0.121),
+    ]
+    contact = spark.createDataFrame(
+        rows, "contact_key string, first_name string, last_name string, latitude double, longitude double"
+    )
+    want = brute_force_pairs(contact.collect())
+    pairs = identity.alias_pairs(contact)
+    got = {(r.contact_key_a, r.contact_key_b): (r.name_distance, r.degree_gap) for r in pairs.collect()}
+    assert pairs.count() == len(got)
+    assert set(got) == set(want)
+    assert ("k03", "k04") not in got and ("k05", "k06") not in got
+    assert {("k01", "k02"), ("k07", "k08"), ("k14", "k15"), ("k16", "k17")} <= set(got)
+    for k, (d, gap) in want.items():
+        assert got[k][0] == d and abs(got[k][1] - gap) < 1e-9
+
+
+def test_name_variants_share_one_for_every_pair_within_one_edit(spark):
+    names = ["anna", "ana", "ann", "anne", "nna", "bob", "bobb", "ob", "b", "c", "", "éva", "eva", "abc", "bca"]
+    df = spark.createDataFrame([(n,) for n in names], "n string").select(
+        "n", identity.name_variants("n").alias("v")
+    )
+    variants = {r.n: set(r.v) for r in df.collect()}
+    for a in names:
+        for b in names:
+            if within_one_edit(a, b) is not None:
+                assert variants[a] & variants[b], (a, b)
