@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Default bound on the rows of a side that may be broadcast.
@@ -114,3 +114,89 @@ def join_fanout(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     return n.join(m, "key").select(
         "key", "left_rows", "right_rows", (F.col("left_rows") * F.col("right_rows")).alias("joined_rows")
     )
+
+
+def _hour_bucket(ts, bucket_hours: int):
+    """Hours since 1970-01-01 of a timestamp (either timestamp type), divided into buckets."""
+    hours = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")) * 24 + F.hour(ts)
+    return F.floor(hours / F.lit(bucket_hours))
+
+
+def asof_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    left_time: str,
+    right_time: str,
+    *,
+    bucket_hours: int = 1,
+) -> DataFrame:
+    """Every ``left`` row with the ``right`` row of the same key in force at its time.
+
+    The row in force is the one with the greatest ``right_time`` not after
+    ``left_time``; it is returned as the struct column ``_asof`` holding all
+    right columns (NULL when the key has no row that early). Left rows keep
+    their columns; a NULL key or time never matches.
+
+    No pairs are formed. Both sides become one event stream, partitioned by
+    (key, time bucket) and ordered by time, and a running ``last`` picks the
+    latest right row at each left row. A right row from an earlier bucket is
+    carried in: per key, a window over the buckets that have events (at most
+    one row per key and bucket, so bounded by the time span, not the data)
+    finds the last right row before each bucket, and that row is placed at
+    the start of the bucket. A key with a third of all rows is spread over
+    its buckets instead of one task.
+    """
+    right_struct = F.struct(*[F.col(c) for c in right.columns])
+    l_time = F.col(left_time)
+    r_time = F.col(right_time)
+    matchable = F.col(key).isNotNull() & l_time.isNotNull()
+    # Rows that can match nothing skip the windows, so NULL keys never gather in one partition.
+    unmatched = left.where(~matchable | matchable.isNull()).select(
+        *left.columns, F.lit(None).cast(right_struct_type(right)).alias("_asof")
+    )
+    lft = left.where(matchable).select(
+        F.struct(*[F.col(c) for c in left.columns]).alias("_l"),
+        F.col(key).alias("_k"), l_time.alias("_t"), _hour_bucket(l_time, bucket_hours).alias("_b"),
+    )
+    rgt = right.where(F.col(key).isNotNull() & r_time.isNotNull()).select(
+        right_struct.alias("_r"),
+        F.col(key).alias("_k"), r_time.alias("_t"), _hour_bucket(r_time, bucket_hours).alias("_b"),
+    )
+    r_type = rgt.schema["_r"].dataType
+    l_type = lft.schema["_l"].dataType
+
+    # Last right row of each bucket, and each bucket a left row falls in; per key, the left bucket
+    # takes the last right row of the buckets before it (ordering left before right in one bucket).
+    last_in_bucket = rgt.groupBy("_k", "_b").agg(F.max_by("_r", "_t").alias("_r")).select(
+        "_k", "_b", F.lit(1).alias("_o"), "_r"
+    )
+    left_buckets = lft.select("_k", "_b").distinct()
+    by_bucket = Window.partitionBy("_k").orderBy("_b", "_o").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = (
+        left_buckets.select("_k", "_b", F.lit(0).alias("_o"), F.lit(None).cast(r_type).alias("_r"))
+        .unionByName(last_in_bucket)
+        .select("_k", "_b", "_o", F.last("_r", ignorenulls=True).over(by_bucket).alias("_r"))
+        .where((F.col("_o") == 0) & F.col("_r").isNotNull())
+    )
+
+    # Events of one bucket in time order: the carried row first (no time), then right rows before
+    # left rows at the same time, so a version stamped exactly at the left time is in force.
+    events = (
+        carried.select("_k", "_b", F.lit(None).cast(lft.schema["_t"].dataType).alias("_t"),
+                       F.lit(0).alias("_o"), "_r", F.lit(None).cast(l_type).alias("_l"))
+        .unionByName(rgt.select("_k", "_b", "_t", F.lit(1).alias("_o"), "_r", F.lit(None).cast(l_type).alias("_l")))
+        .unionByName(lft.select("_k", "_b", "_t", F.lit(2).alias("_o"), F.lit(None).cast(r_type).alias("_r"), "_l"))
+    )
+    in_bucket = Window.partitionBy("_k", "_b").orderBy(F.col("_t").asc_nulls_first(), "_o").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    matched = events.select("_o", "_l", F.last("_r", ignorenulls=True).over(in_bucket).alias("_asof")).where(
+        F.col("_o") == 2
+    )
+    return matched.select(*[F.col(f"_l.{c}").alias(c) for c in left.columns], "_asof").unionByName(unmatched)
+
+
+def right_struct_type(right: DataFrame):
+    """The type of the struct of all ``right`` columns that ``asof_join`` returns."""
+    return right.select(F.struct(*[F.col(c) for c in right.columns]).alias("_r")).schema["_r"].dataType
