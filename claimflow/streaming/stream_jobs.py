@@ -11,10 +11,12 @@ exactly-once sink, so a stop and restart neither loses nor repeats output:
   ``<target>/batch_id=<n>``. A replayed batch overwrites its own snapshot, and
   readers take the highest batch id (``read_snapshot``).
 
-De-duplication without a time bound keeps one state entry per distinct row;
-for large inputs run these jobs with the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``), which keeps state on local
-disk and checkpoints it incrementally.
+De-duplication without a time bound keeps one state entry per distinct row,
+and the stream-stream join keeps every condition line and fill. Stateful jobs
+therefore use the RocksDB state store provider unless the session names one
+(``spark.sql.streaming.stateStore.providerClass``): it keeps state on executor
+disk instead of the JVM heap and checkpoints it incrementally. A restarted
+query keeps the provider recorded in its checkpoint.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from claimflow.functions import clean_ndc, is_ndc11, parse_amount, parse_claim_date
+from claimflow.operators.joins import broadcast_if_small
 from claimflow.operators.reshape import unpivot_slots
 from claimflow.plans.cohort import LINE_COLUMNS, listed_spellings
 from claimflow.sources import tables
@@ -35,6 +38,15 @@ from claimflow.sources.files import path_exists
 # Rows arriving more than this many days after their fill date count as late.
 LATE_AFTER_DAYS = 30
 
+STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB on executor disk, unless the session already names a provider."""
+    if spark.conf.get(STATE_STORE_PROVIDER, None) is None:
+        spark.conf.set(STATE_STORE_PROVIDER, ROCKSDB_PROVIDER)
+
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """A Parquet file stream over ``folder``; ``max_files`` bounds the files per micro-batch."""
@@ -96,6 +108,7 @@ def stage_claims(spark: SparkSession, source: str, schema: StructType, target: s
 def clean_fills(spark: SparkSession, source: str, schema: StructType, target: str, checkpoint: str,
                 max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Append each distinct arriving fill once (judged before cleaning) with its drug code cleaned."""
+    use_disk_state(spark)
     fills = read_stream(spark, source, schema, max_files).dropDuplicates()
     return _append_files(fills.withColumn("NDC", clean_ndc("NDC")), target, checkpoint, available_now)
 
@@ -104,6 +117,7 @@ def daily_fill_counts(spark: SparkSession, source: str, schema: StructType, targ
                       max_files: int | None = None, available_now: bool = True,
                       late_after_days: int = LATE_AFTER_DAYS) -> StreamingQuery:
     """Distinct fills per fill date, split into on-time and late arrivals; snapshots updated per batch."""
+    use_disk_state(spark)
     fills = read_stream(spark, source, schema, max_files).dropDuplicates()
     dated = fills.select(
         parse_claim_date("Fill_Date").alias("fill_date"),
@@ -118,6 +132,7 @@ def daily_fill_counts(spark: SparkSession, source: str, schema: StructType, targ
 def quality_monitor(spark: SparkSession, medical_source: str, pharmacy_source: str, target: str,
                     checkpoint: str, max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Quality failures per table and arrival date over all arriving rows; snapshots updated per batch."""
+    use_disk_state(spark)
     medical = read_stream(spark, medical_source, _schema(tables.MEDICAL_COLUMNS), max_files)
     pharmacy = read_stream(spark, pharmacy_source, _schema(tables.PHARMACY_COLUMNS), max_files)
     paid, billed = parse_amount("Amount_Paid"), parse_amount("Amount_Billed")
@@ -155,11 +170,13 @@ def cohort_updates(spark: SparkSession, medical_source: str, pharmacy_source: st
 
     Both streams drop repeats in state (a late copy adds nothing), medical rows
     become distinct condition lines, fills meet the cleaned drug list, and a
-    stream-stream join on the patient emits each new pair once.
+    stream-stream join on the patient emits each new pair once. The code lists
+    are broadcast only after a bounded count proves them small.
     """
+    use_disk_state(spark)
     medical = read_stream(spark, medical_source, _schema(tables.MEDICAL_COLUMNS), max_files).dropDuplicates()
     pharmacy = read_stream(spark, pharmacy_source, _schema(tables.PHARMACY_COLUMNS), max_files).dropDuplicates()
-    codes = F.broadcast(diagnosis_list.select(F.col("diagnosis_code").alias("_code")).distinct())
+    codes = broadcast_if_small(diagnosis_list.select(F.col("diagnosis_code").alias("_code")).distinct())
     lines = unpivot_slots(
         medical, ["Patient_ID", "Service_Date", "Amount_Paid", "Amount_Billed"], tables.DIAGNOSIS_SLOTS,
         "Diagnosis_Code",
@@ -169,7 +186,7 @@ def cohort_updates(spark: SparkSession, medical_source: str, pharmacy_source: st
     )
     cond = lines.join(codes, F.col("Diagnosis_Code") == codes["_code"], "left_semi").dropDuplicates()
     cond = cond.where(F.col("Patient_ID").isNotNull() & (F.col("Patient_ID") != ""))
-    spellings = F.broadcast(listed_spellings(ndc_list))
+    spellings = broadcast_if_small(listed_spellings(ndc_list))
     fills = pharmacy.join(spellings, clean_ndc("NDC") == spellings["_list_ndc"], "inner").withColumn(
         "NDC", F.col("_list_ndc")
     ).drop("_list_ndc").where(F.col("Patient_ID").isNotNull() & (F.col("Patient_ID") != ""))
