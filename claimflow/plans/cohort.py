@@ -26,10 +26,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimflow.functions import clean_ndc, parse_claim_date, proper_ndc, strip_ws
+from claimflow.functions import clean_ndc, parse_claim_date, parse_days_supply, proper_ndc, strip_ws
 from claimflow.operators.joins import broadcast_if_small, salted_join
 from claimflow.operators.reshape import dedup_rows, unpivot_slots
-from claimflow.plans.sql_text import COHORT_CTES, clean_ndc_sql, date_sql, strip_sql
+from claimflow.plans.sql_text import COHORT_CTES, clean_ndc_sql, date_sql, days_supply_sql, strip_sql
 from claimflow.sources import tables
 
 LINE_COLUMNS = ["Patient_ID", "Diagnosis_Code", "Service_Date", "Med_Amount_Paid", "Med_Amount_Billed"]
@@ -306,6 +306,82 @@ def cohort_fill_after_diagnosis(
 # ---------------------------------------------------------------------------
 
 
+# Adherence is measured over this many days from a patient's first fill of a drug.
+ADHERENCE_PERIOD_DAYS = 365
+# A proportion of days covered at or above this counts as adherent.
+ADHERENT_PDC = 0.8
+
+
+def fill_adherence(
+    medical: DataFrame,
+    pharmacy: DataFrame,
+    ndc_list: DataFrame,
+    diagnosis_list: DataFrame,
+    period_days: int = ADHERENCE_PERIOD_DAYS,
+    adherent_pdc: float = ADHERENT_PDC,
+) -> DataFrame:
+    """Proportion of days covered (PDC) per cohort patient and listed drug.
+
+    A fill with a parsable fill date and a positive days supply covers the days
+    from its fill date to fill date + supply - 1; overlapping fills cover a day
+    once. The period runs ``period_days`` days from the patient's first such
+    fill of the drug. Columns: Patient_ID, NDC (cleaned), first_fill_date,
+    fill_days (days in the period with a fill), days_covered, pdc =
+    days_covered / period_days, adherent = pdc >= ``adherent_pdc``. Only
+    patients with a condition line (the cohort) are reported.
+
+    Fills are never expanded into days. Each fill adds +1 on its fill date and
+    -1 on the day its supply ends; a partial aggregate sums these per patient,
+    drug and day, so repeated and overlapping fills collapse before the
+    shuffle. A running sum over one patient's and drug's event days (at most
+    two per calendar day, whatever the number of fills) then gives the covered
+    stretches, clipped to the period.
+    """
+    cond, fills = _patient_sides(medical, pharmacy, ndc_list, diagnosis_list)
+    supply = fills.select(
+        "Patient_ID", "NDC",
+        parse_claim_date("Fill_Date").alias("_start"),
+        parse_days_supply("Days_Supply").alias("_days"),
+    ).where(F.col("_start").isNotNull() & (F.col("_days") > 0))
+    events = supply.select(
+        "Patient_ID", "NDC",
+        F.explode(F.array(
+            F.struct(F.col("_start").alias("day"), F.lit(1).alias("delta"), F.lit(1).alias("starts")),
+            F.struct(F.date_add("_start", F.col("_days")).alias("day"), F.lit(-1).alias("delta"),
+                     F.lit(0).alias("starts")),
+        )).alias("_e"),
+    )
+    per_day = (
+        events.groupBy("Patient_ID", "NDC", F.col("_e.day").alias("day"))
+        .agg(F.sum("_e.delta").alias("delta"), F.sum("_e.starts").alias("starts"))
+        .join(cond.select("Patient_ID").distinct(), "Patient_ID", "left_semi")
+    )
+    key = Window.partitionBy("Patient_ID", "NDC")
+    ordered = key.orderBy("day")
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first = F.min("day").over(key)
+    stretches = per_day.select(
+        "Patient_ID", "NDC", "day", "starts",
+        first.alias("_first"),
+        F.sum("delta").over(running).alias("_active"),
+        F.lead("day").over(ordered).alias("_next"),
+    ).withColumn("_end", F.date_add("_first", period_days))
+    covered = F.when(
+        (F.col("_active") > 0) & (F.col("day") < F.col("_end")),
+        F.datediff(F.least(F.coalesce("_next", "_end"), F.col("_end")), F.col("day")),
+    )
+    out = stretches.groupBy("Patient_ID", "NDC").agg(
+        F.min("_first").alias("first_fill_date"),
+        F.count_if((F.col("starts") > 0) & (F.col("day") < F.col("_end"))).alias("fill_days"),
+        F.coalesce(F.sum(covered), F.lit(0)).cast("bigint").alias("days_covered"),
+    )
+    pdc = F.col("days_covered") / F.lit(float(period_days))
+    return out.select(
+        "Patient_ID", "NDC", "first_fill_date", "fill_days", "days_covered",
+        pdc.alias("pdc"), (pdc >= F.lit(adherent_pdc)).alias("adherent"),
+    )
+
+
 def drug_list_coverage(pharmacy: DataFrame, ndc_list: DataFrame) -> DataFrame:
     """Per cleaned list code: its raw list spellings, and the distinct fills and patients matching it."""
     spellings = broadcast_if_small(listed_spellings(ndc_list), LIST_MAX_ROWS)
@@ -450,6 +526,10 @@ def run_cohort_fill_after_diagnosis(spark: SparkSession, root: str) -> DataFrame
     return cohort_fill_after_diagnosis(*_four(spark, root))
 
 
+def run_fill_adherence(spark: SparkSession, root: str) -> DataFrame:
+    return fill_adherence(*_four(spark, root))
+
+
 def run_drug_list_coverage(spark: SparkSession, root: str) -> DataFrame:
     return drug_list_coverage(tables.pharmacy(spark, root), tables.ndc_list(spark, root))
 
@@ -582,3 +662,20 @@ WHERE proper IS NOT NULL AND proper <> cleaned"""
 RESPELLED_DUPLICATE_FILLS_SQL = f"""WITH {COHORT_CTES}
 SELECT *, CAST(count(*) AS BIGINT) AS spellings FROM fills
 GROUP BY ALL HAVING count(*) >= 2"""
+
+FILL_ADHERENCE_SQL = f"""WITH {COHORT_CTES},
+s AS (SELECT DISTINCT Patient_ID, NDC, {date_sql('Fill_Date')} AS start, {days_supply_sql('Days_Supply')} AS days
+      FROM drug_p WHERE Patient_ID IN (SELECT Patient_ID FROM cond_p)),
+v AS (SELECT * FROM s WHERE start IS NOT NULL AND days > 0),
+f AS (SELECT Patient_ID, NDC, min(start) AS first_fill_date FROM v GROUP BY ALL),
+k AS (SELECT Patient_ID, NDC, start, unnest(range(0, days)) AS k FROM v),
+covered AS (SELECT k.Patient_ID, k.NDC, count(DISTINCT k.start + CAST(k.k AS INTEGER)) AS days_covered
+            FROM k JOIN f USING (Patient_ID, NDC)
+            WHERE k.start + CAST(k.k AS INTEGER) < f.first_fill_date + {ADHERENCE_PERIOD_DAYS} GROUP BY ALL),
+filled AS (SELECT v.Patient_ID, v.NDC, count(DISTINCT v.start) AS fill_days FROM v JOIN f USING (Patient_ID, NDC)
+           WHERE v.start < f.first_fill_date + {ADHERENCE_PERIOD_DAYS} GROUP BY ALL)
+SELECT f.Patient_ID, f.NDC, f.first_fill_date, CAST(filled.fill_days AS BIGINT) AS fill_days,
+       CAST(covered.days_covered AS BIGINT) AS days_covered,
+       covered.days_covered / {float(ADHERENCE_PERIOD_DAYS)} AS pdc,
+       covered.days_covered / {float(ADHERENCE_PERIOD_DAYS)} >= {ADHERENT_PDC} AS adherent
+FROM f JOIN filled USING (Patient_ID, NDC) JOIN covered USING (Patient_ID, NDC)"""

@@ -118,3 +118,68 @@ def test_join_fanout_is_n_times_m(spark):
     rows = join_fanout(a, b, "x", "y", "J").collect()
     assert [(r.key, r.left_rows, r.right_rows, r.joined_rows) for r in rows] == [("J", 2, 3, 6)]
     assert a.join(b, a.x == b.y).where("x = 'J'").count() == 6
+
+
+def _rx_supply(spark, rows):
+    """Fills given as (patient, drug code, fill date, days supply)."""
+    return spark.createDataFrame([(p, n, f, None, d, None, "PH000001", None, None) for p, n, f, d in rows], RX_SCHEMA)
+
+
+def _brute_adherence(fills, period=365, threshold=0.8):
+    """Covered days counted one by one, from (patient, ndc, fill date, supply) tuples."""
+    import datetime as dt
+    by_key = {}
+    for pid, ndc, start, days in fills:
+        by_key.setdefault((pid, ndc), []).append((start, days))
+    out = {}
+    for key, items in by_key.items():
+        first = min(s for s, _ in items)
+        end = first + dt.timedelta(days=period)
+        covered = {s + dt.timedelta(days=k) for s, d in items for k in range(d)}
+        days_covered = sum(1 for d in covered if d < end)
+        fill_days = len({s for s, _ in items if s < end})
+        out[key] = (first, fill_days, days_covered, days_covered / period, days_covered / period >= threshold)
+    return out
+
+
+def test_fill_adherence_counts_each_covered_day_once(spark):
+    import datetime as dt
+    # Made-up fills: patient 1 has overlapping, repeated and respelled fills and a fill running past the
+    # period end; patient 2 has a gap and an unreadable supply; patient 3 has no listed diagnosis.
+    med = _med(spark, [
+        ("1", "250", None, None, None, "1/1/15", "1", "2"),
+        ("2", "250", None, None, None, "1/1/15", "1", "2"),
+        ("3", "999", None, None, None, "1/1/15", "1", "2"),
+    ])
+    rx = _rx_supply(spark, [
+        ("1", "1234567", "1/1/15", "30"),
+        ("1", "1234567", "1/1/15", "30"),
+        ("1", "0000-1234-567", "1/1/15", "30"),
+        ("1", "1234567", "1/20/15", "30"),
+        ("1", "1234567", "3/1/15", "90"),
+        ("1", "1234567", "12/20/15", "90"),
+        ("1", "1234567", "2016-06-01", "30"),
+        ("1", "12345678901", "2/1/15", "7"),
+        ("2", "1234567", "1/1/15", "30"),
+        ("2", "1234567", "6/1/15", "60"),
+        ("2", "1234567", "7/1/15", "x"),
+        ("2", "1234567", "7/2/15", "0"),
+        ("2", "1234567", "2/30/15", "30"),
+        ("3", "1234567", "1/1/15", "30"),
+    ])
+    ndc = spark.createDataFrame([("1234567",), ("12345678901",)], "ndc string")
+    dx = spark.createDataFrame([("250",)], "diagnosis_code string")
+    d = dt.date
+    fills = [
+        ("1", "00001234567", d(2015, 1, 1), 30), ("1", "00001234567", d(2015, 1, 20), 30),
+        ("1", "00001234567", d(2015, 3, 1), 90), ("1", "00001234567", d(2015, 12, 20), 90),
+        ("1", "00001234567", d(2016, 6, 1), 30), ("1", "12345678901", d(2015, 2, 1), 7),
+        ("2", "00001234567", d(2015, 1, 1), 30), ("2", "00001234567", d(2015, 6, 1), 60),
+    ]
+    want = _brute_adherence(fills)
+    got = {(r.Patient_ID, r.NDC): (r.first_fill_date, r.fill_days, r.days_covered, r.pdc, r.adherent)
+           for r in cohort.fill_adherence(med, rx, ndc, dx).collect()}
+    assert set(got) == set(want)
+    for key, (first, fill_days, days_covered, pdc, adherent) in want.items():
+        g = got[key]
+        assert g[:3] == (first, fill_days, days_covered) and abs(g[3] - pdc) < 1e-12 and g[4] == adherent
