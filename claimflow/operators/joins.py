@@ -8,8 +8,8 @@ share of both sides makes one task produce n x m rows in a plain shuffle join.
 Here each hot key's larger side is spread over several salt buckets by a hash of
 the whole row (deterministic, so a lost task recomputes the same split) and its
 smaller side is copied into every bucket, so the n x m pairs are produced by
-many tasks. Keys that are not hot join as usual. Results are exactly those of
-the plain join.
+many tasks. Keys that are not hot join as usual, and without any hot key the
+join is a plain one. Results are exactly those of the plain join.
 """
 
 from __future__ import annotations
@@ -64,23 +64,36 @@ def salted_join(
     if clash:
         raise ValueError(f"columns on both sides of the join: {sorted(clash)}")
 
-    n_left = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n_left"))
-    n_right = right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n_right"))
+    # Rows per key on both sides from one partial-aggregated count over the union of the two sides,
+    # grouped by a 64-bit hash of the key: a number groups far faster than strings, and a collision
+    # only merges two keys' counts, which can salt a key that did not need it but never changes a row.
+    def key_hash(side: DataFrame):
+        return F.xxhash64(*[side[k] for k in keys])
+
+    sides = left.select(key_hash(left).alias("_h"), F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
+        right.select(key_hash(right).alias("_h"), F.lit(0).alias("_l"), F.lit(1).alias("_r"))
+    )
+    counts = sides.groupBy("_h").agg(F.sum("_l").alias("_n_left"), F.sum("_r").alias("_n_right"))
     pairs = F.col("_n_left") * F.col("_n_right")
     larger = F.greatest("_n_left", "_n_right")
     hot = (
-        n_left.join(n_right, keys)
+        counts.where((F.col("_n_left") > 0) & (F.col("_n_right") > 0))
         .where((pairs >= pairs_per_task) | (larger >= hot_rows))
         .orderBy(pairs.desc())
         .limit(max_hot_keys)
         .select(
-            *[F.col(k).alias(f"_hot_{i}") for i, k in enumerate(keys)],
+            F.col("_h").alias("_hot_h"),
             F.least(F.ceil(pairs / F.lit(pairs_per_task)), larger, F.lit(max_salts)).cast("int").alias("_salts"),
             (F.col("_n_left") >= F.col("_n_right")).alias("_split_left"),
         )
     )
-    # At most max_hot_keys rows by construction, so the broadcast is bounded.
-    hot = F.broadcast(hot)
+    # At most max_hot_keys rows by construction, so collecting and broadcasting them is bounded.
+    # Without a hot key the join is a plain shuffle join; with some, the collected table is
+    # broadcast, so the counting pass is not repeated inside the join.
+    found = hot.collect()
+    if not found:
+        return left.join(right, keys, "inner").select(*keys, *left_cols, *right_cols)
+    hot = F.broadcast(left.sparkSession.createDataFrame(found, hot.schema))
 
     def salted(side: DataFrame, cols: list[str], split_here: bool) -> DataFrame:
         split = F.col("_split_left") if split_here else ~F.col("_split_left")
@@ -90,8 +103,7 @@ def salted_join(
             .when(split, F.array(bucket))
             .otherwise(F.sequence(F.lit(0), F.col("_salts") - 1))
         )
-        cond = [side[k] == hot[f"_hot_{i}"] for i, k in enumerate(keys)]
-        return side.join(hot, cond, "left").select(
+        return side.join(hot, key_hash(side) == hot["_hot_h"], "left").select(
             *[side[c] for c in [*keys, *cols]], F.explode(salts).alias("_salt")
         )
 

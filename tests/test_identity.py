@@ -137,11 +137,17 @@ def test_pairs_on_made_up_name_edge_cases(spark):
 
 def test_name_variants_share_one_for_every_pair_within_one_edit(spark):
     names = ["anna", "ana", "ann", "anne", "nna", "bob", "bobb", "ob", "b", "c", "", "éva", "eva", "abc", "bca"]
-    df = spark.createDataFrame([(n,) for n in names], "n string").select(
-        "n", identity.name_variants("n").alias("v")
-    )
-    variants = {r.n: set(r.v) for r in df.collect()}
+    rows = identity.with_name_variants(spark.createDataFrame([(n,) for n in names], "n string"), "n").collect()
+    variants = {}
+    for r in rows:
+        variants.setdefault(r.n, []).append(r._variant)
+    for n, vs in variants.items():
+        assert len(vs) == len(set(vs)), n
+        assert set(vs) == {n} | {n[:i] + n[i + 1:] for i in range(len(n))}
     for a in names:
         for b in names:
-            if within_one_edit(a, b) is not None:
-                assert variants[a] & variants[b], (a, b)
+            shared = set(variants[a]) & set(variants[b])
+            if a == b:
+                assert a in shared
+            elif within_one_edit(a, b) is not None:
+                assert len(shared) == 1, (a, b)
