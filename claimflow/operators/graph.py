@@ -3,10 +3,13 @@
 Each round every vertex takes the smallest label among itself and its
 neighbours (a join of edges with labels and a partial-aggregated min), then
 jumps to its label's label (a self-join), which roughly halves chain lengths.
-Lineage is cut every round with a reliable checkpoint in the session's
-checkpoint folder, so a lost executor recomputes one round, not all of them.
-The loop stops when no label changes; reaching the round limit raises instead
-of returning a partial grouping.
+Every round's labels are written once as a Parquet table in the shared
+checkpoint folder and read back, which cuts the lineage (a lost executor
+recomputes one round, not all of them) without the extra job an eager reliable
+checkpoint runs to write its files. A round's table is deleted once the next
+round no longer reads it, so the folder holds at most two rounds. The loop stops when no label
+changes; reaching the round limit raises instead of returning a partial
+grouping.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.session import checkpoint_root
+from claimflow.session import remove_folder, work_dir
 
 MAX_ROUNDS = 64
 
@@ -31,24 +34,32 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     returned; they are their own component.
     """
     spark = edges.sparkSession
-    checkpoint_root(spark)
-    both = (
+    folder = work_dir(spark, "components")
+
+    def save(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    both = save(
         edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
         .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
         .where(F.col("a") != F.col("b"))
-        .distinct()
-        .checkpoint()
+        .distinct(),
+        "edges",
+    )
+    labels = save(
+        both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "id"),
+        "round-0",
     )
-    labels = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "id")
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
+    for n in range(1, max_rounds + 1):
         offered = both.join(labels, both["a"] == labels["id"]).select(F.col("b").alias("id"), "label")
         merged = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
         parent = merged.select(F.col("id").alias("_pid"), F.col("label").alias("_plabel"))
-        jumped = (
-            merged.join(parent, merged["label"] == parent["_pid"], "left")
-            .select("id", F.coalesce("_plabel", "label").alias("label"))
-            .checkpoint()
+        jumped = save(
+            merged.join(parent, merged["label"] == parent["_pid"], "left").select(
+                "id", F.coalesce("_plabel", "label").alias("label")
+            ),
+            f"round-{n}",
         )
         changed = (
             jumped.join(labels.withColumnRenamed("label", "_old"), "id")
@@ -56,7 +67,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
             .limit(1)
             .count()
         )
+        remove_folder(spark, f"{folder}/round-{n - 1}")
         labels = jumped
         if changed == 0:
+            remove_folder(spark, f"{folder}/edges")
             return labels.withColumnRenamed("label", "component")
     raise ConvergenceError(f"connected components did not converge in {max_rounds} rounds")
