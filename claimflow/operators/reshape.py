@@ -54,5 +54,9 @@ def sort_by_patient(df: DataFrame, col: str = "Patient_ID") -> DataFrame:
     """Order rows by patient ID compared as text ('1' < '10' < '2'), as the last step before a sink.
 
     A global sort is a range-partitioned shuffle; use it only where file order matters.
+    The other columns follow as tie-breakers, so the range bounds can fall inside
+    one patient's rows and a patient with a large share of rows is spread over
+    several tasks instead of one; the order by patient is unchanged.
     """
-    return df.orderBy(F.col(col).asc_nulls_first())
+    others = [F.col(c).asc_nulls_first() for c in df.columns if c != col]
+    return df.orderBy(F.col(col).asc_nulls_first(), *others)

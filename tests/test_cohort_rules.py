@@ -183,3 +183,21 @@ def test_fill_adherence_counts_each_covered_day_once(spark):
     for key, (first, fill_days, days_covered, pdc, adherent) in want.items():
         g = got[key]
         assert g[:3] == (first, fill_days, days_covered) and abs(g[3] - pdc) < 1e-12 and g[4] == adherent
+
+
+def test_sort_by_patient_spreads_a_hot_patient(spark):
+    from claimflow.operators.reshape import sort_by_patient
+    # Made-up rows: one patient holds most of them.
+    rows = [("hot", i) for i in range(400)] + [(str(i), i) for i in range(40)] + [(None, 1)]
+    df = spark.createDataFrame(rows, "Patient_ID string, n int").repartition(4)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        out = sort_by_patient(df)
+        ids = [r.Patient_ID for r in out.collect()]
+        per_task = out.rdd.glom().map(lambda part: sum(1 for r in part if r.Patient_ID == "hot")).collect()
+    finally:
+        spark.conf.set(key, before)
+    assert ids == sorted(ids, key=lambda x: (x is not None, x or ""))
+    assert sum(per_task) == 400 and max(per_task) < 400
