@@ -7,14 +7,16 @@ Every round's labels are written once as a Parquet table in the shared
 checkpoint folder and read back, which cuts the lineage (a lost executor
 recomputes one round, not all of them) without the extra job an eager reliable
 checkpoint runs to write its files. A round's table is deleted once the next
-round no longer reads it, so the folder holds at most two rounds. The loop stops when no label
+round no longer reads it, so the folder holds at most two rounds. Changed
+labels are counted by an observation while a round is written, so testing for
+convergence costs no extra pass. The loop stops when no label
 changes; reaching the round limit raises instead of returning a partial
 grouping.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from claimflow.session import remove_folder, work_dir
@@ -52,21 +54,27 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         "round-0",
     )
     for n in range(1, max_rounds + 1):
-        offered = both.join(labels, both["a"] == labels["id"]).select(F.col("b").alias("id"), "label")
-        merged = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
-        parent = merged.select(F.col("id").alias("_pid"), F.col("label").alias("_plabel"))
-        jumped = save(
-            merged.join(parent, merged["label"] == parent["_pid"], "left").select(
-                "id", F.coalesce("_plabel", "label").alias("label")
-            ),
-            f"round-{n}",
+        offered = both.join(labels, both["a"] == labels["id"]).select(
+            F.col("b").alias("id"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("_old")
+        )
+        # Each vertex keeps its previous label alongside, so changes are counted while the round is
+        # written instead of by another join of the new labels with the old ones.
+        merged = (
+            labels.select("id", "label", F.col("label").alias("_old"))
+            .unionByName(offered)
+            .groupBy("id")
+            .agg(F.min("label").alias("label"), F.max("_old").alias("_old"))
         )
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), "id")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
+        parent = merged.select(F.col("id").alias("_pid"), F.col("label").alias("_plabel"))
+        moved = Observation()
+        step = (
+            merged.join(parent, merged["label"] == parent["_pid"], "left")
+            .select("id", F.coalesce("_plabel", "label").alias("label"), "_old")
+            .observe(moved, F.count_if(~F.col("label").eqNullSafe(F.col("_old"))).alias("changed"))
+            .drop("_old")
         )
+        jumped = save(step, f"round-{n}")
+        changed = moved.get["changed"]
         remove_folder(spark, f"{folder}/round-{n - 1}")
         labels = jumped
         if changed == 0:
