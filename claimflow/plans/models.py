@@ -66,8 +66,12 @@ def match_candidates(accounts: DataFrame, inquiries: DataFrame) -> DataFrame:
     name and its last two letters (a one-letter typo keeps one of them); same
     email. Each (inquiry, account) keeps its best feature values over versions.
     """
-    # A version is identified by (account_id, updated_at); rows sharing both are copies.
-    acc = _norm_people(accounts.dropDuplicates(["account_id", "updated_at"]), "account_id", "updated_at")
+    # Versions of an account whose normalised person fields are equal give equal features, so each such
+    # set is kept once, under its earliest updated_at (deterministic, so every use agrees on the key).
+    normalised = _norm_people(accounts, "account_id", "updated_at")
+    acc = normalised.groupBy(*[c for c in normalised.columns if c != "updated_at"]).agg(
+        F.min("updated_at").alias("updated_at")
+    )
     inq = _norm_people(identity.distinct_inquiries(inquiries), "inquiry_id")
     pairs = (
         _block(inq, acc, ["last", "head"])
