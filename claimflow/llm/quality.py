@@ -28,8 +28,9 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MIN_POSTERIOR = 0.5
 PRIOR_GOOD = 0.8
-# A rule is believed right more often than not; the pseudo-counts keep rare votes from extremes.
-START_ACCURACY, PRIOR_VOTES = 0.8, 20.0
+# First guess of how often a rule is right: a good document shows few faults, a bad one mostly shows
+# one fault and passes the other rules. The guess counts like so many votes, which steadies rare ones.
+START_RIGHT, PRIOR_VOTES = (0.9, 0.3), 10.0
 
 
 def measures(docs: DataFrame) -> DataFrame:
@@ -94,9 +95,9 @@ def estimate_accuracies(patterns: list[tuple[tuple[int, ...], int]], rules: int,
 
     Returns the share of good documents and, per rule, how often it is right on good and on bad ones.
     """
-    good, right = PRIOR_GOOD, [(START_ACCURACY, START_ACCURACY)] * rules
+    good, right = PRIOR_GOOD, [START_RIGHT] * rules
     for _ in range(rounds):
-        sums = [[PRIOR_VOTES * a, PRIOR_VOTES, PRIOR_VOTES * a, PRIOR_VOTES] for a in [START_ACCURACY] * rules]
+        sums = [[PRIOR_VOTES * START_RIGHT[0], PRIOR_VOTES, PRIOR_VOTES * START_RIGHT[1], PRIOR_VOTES] for _ in range(rules)]
         total = weight = 0.0
         for votes, n in patterns:
             p = 1 / (1 + math.exp(-max(-700.0, min(700.0, _log_odds(votes, good, right)))))
