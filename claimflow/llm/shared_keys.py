@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.session import materialize
+from claimflow.session import materialize, remove_folder, work_dir
 
 SETTLED, OPEN, COUNT = 0, 1, 2
 SCHEMA = "key long, doc long, pos long, n long, first boolean, state int, part int, seen long"
@@ -89,12 +89,12 @@ def rows_of_shared_keys(rows: DataFrame, least: int, per_document: bool, name: s
             else:
                 before = 0
 
-    ordered = (
-        rows.select(*(F.col(c).cast("long").alias(c) for c in ("key", "doc", "pos", "n")))
-        .repartitionByRange("key", "doc")
-        .sortWithinPartitions("key", "doc", "pos")
-    )
+    # Finding the range bounds reads the rows once more, so they are written first rather than made twice.
+    folder = work_dir(rows.sparkSession, f"{name}-rows")
+    rows.select(*(F.col(c).cast("long").alias(c) for c in ("key", "doc", "pos", "n"))).write.parquet(folder)
+    ordered = rows.sparkSession.read.parquet(folder).repartitionByRange("key", "doc").sortWithinPartitions("key", "doc", "pos")
     marked = materialize(ordered.mapInArrow(mark, SCHEMA), name)
+    remove_folder(rows.sparkSession, folder)
     across = (
         marked.where(F.col("state") == COUNT).groupBy("key")
         .agg(F.sum("seen").alias("total"), F.min("part").alias("first_part")).where(F.col("total") >= least)
