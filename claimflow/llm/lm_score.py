@@ -146,16 +146,16 @@ def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame) -> DataFram
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate([own_pair, -1 - np.abs(keys >> 1)])), pa.array(np.concatenate([keys[own_doc], keys])),
                  pa.array(np.concatenate([n, np.bincount(doc, minlength=size)])),
-                 pa.array(np.concatenate([np.zeros(len(own)), sums]))], names=["pair", "doc_key", "n", "base"])
-
-    rows = texts.select("doc_key", "text").mapInArrow(score, "pair long, doc_key long, n long, base double")
-    summed = (
-        rows.join(bigram_gains(bigrams, words), "pair", "left").groupBy("doc_key")
-        .agg(F.sum(F.when(F.col("pair") < 0, F.col("n"))).alias("n_words"),
-             F.sum(F.col("base") + F.coalesce(F.when(F.col("pair") >= 0, F.col("n") * F.col("gain")), F.lit(0.0))).alias("total"))
-    )
-    ids = texts.select("doc_key", "doc_id").distinct()
-    return summed.join(ids, "doc_key").select("doc_id", "n_words", F.try_divide("total", "n_words").alias("score"))
+                 pa.array(np.concatenate([np.zeros(len(own)), sums])),
+                 pa.concat_arrays([pa.nulls(len(own), pa.int64()), batch.column("doc_id")])],
+                names=["pair", "doc_key", "n", "base", "doc_id"])
+
+    rows = texts.mapInArrow(score, "pair long, doc_key long, n long, base double, doc_id long")
+    gain = F.coalesce(F.when(F.col("pair") >= 0, F.col("n") * F.col("gain")), F.lit(0.0))
+    summed = rows.join(bigram_gains(bigrams, words), "pair", "left").groupBy("doc_key").agg(
+        F.max("doc_id").alias("doc_id"), F.sum(F.when(F.col("pair") < 0, F.col("n"))).alias("n_words"),
+        F.sum(F.col("base") + gain).alias("total"))
+    return summed.select("doc_id", "n_words", F.try_divide("total", "n_words").alias("score"))
 
 
 def bigram_gains(bigrams: DataFrame, words: np.ndarray) -> DataFrame:

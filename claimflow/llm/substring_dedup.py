@@ -20,7 +20,6 @@ table gives an empty result.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -122,21 +121,25 @@ def factors(starts: np.ndarray, window: int) -> list[tuple[int, int]]:
 
 def remove_duplicate_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Per row of ``docs``: doc_id, n_words, the duplicate ``spans`` in words and ``kept_text`` (words joined by a space)."""
-    texts = keyed_texts(docs).join(duplicate_spans(docs, window), "doc_key", "left")
+    texts = keyed_texts(docs).join(duplicate_spans(docs, window), "doc_key", "left").withColumn(
+        "spans", F.coalesce("spans", F.array().cast("array<struct<pos: long, n: long>>")))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             counts, spans, kept = [], [], []
-            for text, found in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
-                words = [w.decode() for w in text.encode().split()]
-                own = factors(np.array([s["pos"] for s in found or ()], np.int64), window)
+            doc, first, _ = _spans(batch.column("spans"))
+            bounds = np.searchsorted(doc, np.arange(batch.num_rows + 1))
+            for n, text in enumerate(batch.column("text").cast(pa.binary()).to_pylist()):
+                words = text.split()
+                own = factors(first[bounds[n] : bounds[n + 1]], window)
                 counts.append(len(words))
                 spans.append([{"from": a, "to": b} for a, b in own])
                 for a, b in reversed(own):
                     del words[a:b]
-                kept.append(" ".join(words))
+                kept.append(b" ".join(words))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(spans, SPAN_TYPE), pa.array(kept, pa.string())],
+                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(spans, SPAN_TYPE),
+                 pa.array(kept, pa.binary()).cast(pa.string())],
                 names=["doc_id", "n_words", "spans", "kept_text"])
 
     return texts.select("doc_id", "text", "spans").mapInArrow(

@@ -96,8 +96,7 @@ def split_words(texts: pa.Array) -> Words:
 
 def hash_strings(values: pa.Array) -> np.ndarray:
     """A 64-bit hash of every string."""
-    digest = xxhash.xxh3_64_intdigest
-    return np.fromiter((digest(v) for v in values.cast(pa.binary()).to_pylist()), np.uint64, len(values))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, values.cast(pa.binary()).to_pylist()), np.uint64, len(values))
 
 
 def mix(values: np.ndarray) -> np.ndarray:

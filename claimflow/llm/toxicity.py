@@ -4,8 +4,10 @@ Two hidden labels, clean and toxic, run along the words of a document. A word's
 evidence is the strongest log-odds among its own form and its beginnings in the
 documents labelled toxic; the chain learns how far to trust that evidence and how
 labels follow each other. Forward-backward marginals give every word's
-probability of being toxic. The highest one is the document's score, and words
-above one half are the offending spans.
+probability of being toxic. Words above one half are the offending spans. The
+expected number of toxic words, their evidence and the highest marginal make up
+the document's score, weighed by a logistic regression on the labels: one
+doubtful word among many clean ones need not condemn a document.
 
 Words without evidence all act alike, so the chain is only walked at the words
 that have some; the stretches between them are powers of one 2 x 2 matrix.
@@ -14,9 +16,9 @@ Labels exist for documents only. For training, a word with evidence counts as
 toxic in a toxic document and as clean in a clean one. Training reads at most
 ``MAX_LABELLED`` labelled documents, chosen by the hash of their id.
 
-Null and empty texts have no words and score 0. Repeated rows get equal scores.
+Null and empty texts score like texts without evidence. Repeated rows get equal scores.
 Extra columns are kept by ``drop_toxic`` whatever their names. Labels that are
-null or lack a document are ignored; without any toxic label every score is 0.
+null or lack a document are ignored; without any toxic label every score is near 0.
 """
 
 from __future__ import annotations
@@ -36,7 +38,7 @@ from claimflow.llm.text_batches import small_batches, split_words
 
 MAX_LABELLED = 8000
 THRESHOLD = 0.5
-BEGINNINGS = (4, 5, 6)
+BEGINNINGS = (4, 5, 6, 7, 8)
 MIN_LOG_ODDS = 1.5
 # Log-likelihood ratio, in nats, from which a form's share of toxic documents is no accident.
 MIN_SURPRISE = 12.0
@@ -59,6 +61,10 @@ class ToxicChain:
     bias: float = -4.0
     trust: float = 1.0
     steps: np.ndarray = field(default_factory=lambda: np.zeros((2, 2)))
+    document_weights: np.ndarray = field(default_factory=lambda: np.array([-8.0, 0.0, 0.0, 0.0]))
+
+    def document_scores(self, features: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(self.document_weights[0] + features @ self.document_weights[1:], -30, 30)))
 
     def word_evidence(self, words: list[str]) -> np.ndarray:
         get = self.evidence.get
@@ -163,9 +169,22 @@ def train_chain(texts: list[str], toxic: list[int], rounds: int = 300) -> ToxicC
         theta = theta + 0.1 * (slope / (1 - 0.9**n)) / (np.sqrt(square / (1 - 0.99**n)) + 1e-8)
     chain.bias, chain.trust = float(theta[0]), float(theta[1])
     chain.steps = np.array([[0.0, theta[2]], [theta[3], theta[4]]])
+    features = [mark_batch(chain, b.column("text"))[0]
+                for b in small_batches([pa.record_batch([pa.array(texts, pa.string())], names=["text"])])]
+    chain.document_weights = _logistic_weights(np.concatenate(features), np.array(toxic, float))
     return chain
 
 
+def _logistic_weights(features: np.ndarray, labels: np.ndarray, rounds: int = 30) -> np.ndarray:
+    """Ridge logistic regression by Newton's method; the first weight is the constant."""
+    x = np.column_stack([np.ones(len(features)), features])
+    ridge, weights = 0.1 * np.eye(x.shape[1]), np.zeros(x.shape[1])
+    for _ in range(rounds):
+        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+        weights = weights + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (labels - p) - ridge @ weights)
+    return weights
+
+
 def _gradient(theta: np.ndarray, x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """Observed minus expected features: toxic words, their evidence, and the three steps that touch a toxic word."""
     step = np.exp(np.array([[0.0, theta[2]], [theta[3], theta[4]]]))
@@ -203,13 +222,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
     return train_chain(rows["text"], rows["toxic"])
 
 
-def score_batch(chain: ToxicChain, texts: pa.Array) -> tuple[np.ndarray, list[list[dict]]]:
-    """Score and toxic character spans of every text."""
+def mark_batch(chain: ToxicChain, texts: pa.Array) -> tuple[np.ndarray, list[list[dict]]]:
+    """What the score is made of, and the toxic character spans, of every text.
+
+    The features are the highest marginal and, as log(1 + x), the sums of marginals and of evidence weighed by them.
+    """
     words = split_words(texts)
     evidence = chain.word_evidence(words.distinct.to_pylist())[words.codes] if chain.evidence else np.zeros(len(words.codes))
     at = np.flatnonzero(evidence > 0)
     docs, lengths = np.unique(words.doc_of_word[at], return_counts=True)
-    scores, spans = np.zeros(len(texts)), [[] for _ in range(len(texts))]
+    features, spans = np.zeros((len(texts), 3)), [[] for _ in range(len(texts))]
     ends = np.cumsum(lengths)
     # Documents with like numbers of events are walked together.
     order = np.argsort(lengths, kind="stable")
@@ -226,13 +248,14 @@ def score_batch(chain: ToxicChain, texts: pa.Array) -> tuple[np.ndarray, list[li
         gaps[np.arange(len(group)), lengths[group]] = end - events[:, -1] - 1
         marginals = chain.event_marginals(evidence[events], gaps, lengths[group])
         marginals[np.arange(most) >= lengths[group][:, None]] = 0
-        scores[docs[group]] = marginals.max(axis=1)
+        features[docs[group]] = np.stack([marginals.max(axis=1), np.log1p(marginals.sum(axis=1)),
+                                          np.log1p((marginals * evidence[events]).sum(axis=1))], axis=1)
         for row in np.flatnonzero(marginals.max(axis=1) >= THRESHOLD):
             doc = int(docs[group[row]])
             toxic = set((events[row][marginals[row] >= THRESHOLD] - begin[row]).tolist())
             spans[doc] = [{"start": m.start(), "end": m.end()}
                           for n, m in enumerate(WORD.finditer(texts[doc].as_py())) if n in toxic]
-    return scores, spans
+    return features, spans
 
 
 def score_toxicity(docs: DataFrame, chain: ToxicChain) -> DataFrame:
@@ -241,9 +264,9 @@ def score_toxicity(docs: DataFrame, chain: ToxicChain) -> DataFrame:
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            scores, spans = score_batch(shared.value, batch.column("text"))
+            features, spans = mark_batch(shared.value, batch.column("text"))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(scores), pa.array(spans, SPAN_TYPE)], names=["doc_id", "score", "spans"])
+                [batch.column("doc_id"), pa.array(shared.value.document_scores(features)), pa.array(spans, SPAN_TYPE)], names=["doc_id", "score", "spans"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInArrow(score, "doc_id long, score double, spans array<struct<start: int, end: int>>")
@@ -257,7 +280,7 @@ def toxic_text(chain: ToxicChain, docs: DataFrame, text: str = "text") -> Column
     def is_toxic(texts):
         import pandas as pd
 
-        parts = [score_batch(shared.value, b.column("text"))[0]
+        parts = [shared.value.document_scores(mark_batch(shared.value, b.column("text"))[0])
                  for b in small_batches([pa.record_batch([pa.array(texts, pa.string())], names=["text"])])]
         return pd.Series(np.concatenate(parts) >= THRESHOLD if parts else np.empty(0, bool))
 
