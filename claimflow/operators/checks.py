@@ -110,20 +110,16 @@ def check_row_counts(sources: dict[str, DataFrame], staged: DataFrame, source_co
     counts = tagged.groupBy("_t").agg(
         F.count_if(F.col("_src") == 1).alias("_n_src"), F.count_if(F.col("_src") == 0).alias("_n_dst")
     )
-    return counts.select(
-        F.concat(F.lit("row_count:"), F.col("_t")).alias("check"),
-        F.col("_n_src").alias("checked"),
-        F.abs(F.col("_n_src") - F.col("_n_dst")).alias("failed"),
+    # Starting from the list of sources gives an empty table its row too.
+    named = staged.sparkSession.createDataFrame([(name,) for name in sources], "_name string")
+    n_src, n_dst = (F.coalesce(c, F.lit(0)) for c in ("_n_src", "_n_dst"))
+    return named.join(counts, F.col("_name") == F.col("_t"), "left").select(
+        F.concat(F.lit("row_count:"), F.col("_name")).alias("check"),
+        n_src.alias("checked"),
+        F.abs(n_src - n_dst).alias("failed"),
     ).withColumn("passed", F.col("failed") == 0)
 
 
-def null_safe_anti_join(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Rows of ``left`` with no row of ``right`` equal on ``cols`` (NULL equals NULL)."""
-    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols]).distinct()
-    cond = [left[c].eqNullSafe(r[f"_r_{c}"]) for c in cols]
-    return left.join(r, cond, "left_anti")
-
-
 def check_delta_loaded(delta: DataFrame, target: DataFrame, cols: Sequence[str]) -> DataFrame:
     """'delta_loaded': distinct delta records without an equal target row (NULLs equal) fail."""
     records = delta.select(*cols).distinct()

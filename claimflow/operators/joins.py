@@ -19,13 +19,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimflow.session import materialize
+
 # Default bound on the rows of a side that may be broadcast.
 BROADCAST_MAX_ROWS = 2_000_000
 
 
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads no more than limit + 1 rows."""
-    return df.limit(limit + 1).count() <= limit
+    """True when ``df`` has at most ``limit`` rows; every task sends only its count."""
+    return df.count() <= limit
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -42,17 +44,14 @@ def salted_join(
     *,
     pairs_per_task: int = 5_000_000,
     hot_rows: int = 1_000_000,
-    max_hot_keys: int = 10_000,
-    max_salts: int = 4_096,
 ) -> DataFrame:
     """Inner equi-join of ``left`` and ``right`` on ``keys`` with hot keys split.
 
     A key is hot when it would produce at least ``pairs_per_task`` pairs or holds
-    at least ``hot_rows`` rows on one side. The ``max_hot_keys`` hottest keys are
-    salted; the bound keeps the broadcast salt table small, and any further key
-    still joins exactly, only unsalted. Each hot key gets
-    ``ceil(pairs / pairs_per_task)`` buckets (at most ``max_salts`` and at most
-    its larger side's row count).
+    at least ``hot_rows`` rows on one side. Each hot key gets
+    ``ceil(pairs / pairs_per_task)`` buckets (at most its larger side's row
+    count), so a task's share stays the same however many pairs a key makes and
+    however many keys are hot.
 
     The result has the keys once, then the other columns of ``left``, then those
     of ``right``; the two sides must not share other column names.
@@ -76,24 +75,21 @@ def salted_join(
     counts = sides.groupBy("_h").agg(F.sum("_l").alias("_n_left"), F.sum("_r").alias("_n_right"))
     pairs = F.col("_n_left") * F.col("_n_right")
     larger = F.greatest("_n_left", "_n_right")
-    hot = (
+    hot = materialize(
         counts.where((F.col("_n_left") > 0) & (F.col("_n_right") > 0))
         .where((pairs >= pairs_per_task) | (larger >= hot_rows))
-        .orderBy(pairs.desc())
-        .limit(max_hot_keys)
         .select(
             F.col("_h").alias("_hot_h"),
-            F.least(F.ceil(pairs / F.lit(pairs_per_task)), larger, F.lit(max_salts)).cast("int").alias("_salts"),
+            F.least(F.ceil(pairs / F.lit(pairs_per_task)), larger).cast("int").alias("_salts"),
             (F.col("_n_left") >= F.col("_n_right")).alias("_split_left"),
-        )
+        ),
+        "hot-keys",
     )
-    # At most max_hot_keys rows by construction, so collecting and broadcasting them is bounded.
-    # Without a hot key the join is a plain shuffle join; with some, the collected table is
-    # broadcast, so the counting pass is not repeated inside the join.
-    found = hot.collect()
-    if not found:
+    # The table of hot keys is written once, so Spark knows its size: it broadcasts a small one and
+    # shuffles a large one, whose skewed partitions adaptive execution splits. Without a hot key the
+    # join is a plain shuffle join.
+    if hot.isEmpty():
         return left.join(right, keys, "inner").select(*keys, *left_cols, *right_cols)
-    hot = F.broadcast(left.sparkSession.createDataFrame(found, hot.schema))
 
     def salted(side: DataFrame, cols: list[str], split_here: bool) -> DataFrame:
         split = F.col("_split_left") if split_here else ~F.col("_split_left")

@@ -45,11 +45,6 @@ def unpivot_slots(
     return long
 
 
-def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Rename columns by an old-to-new mapping."""
-    return df.withColumnsRenamed(mapping)
-
-
 def sort_by_patient(df: DataFrame, col: str = "Patient_ID") -> DataFrame:
     """Order rows by patient ID compared as text ('1' < '10' < '2'), as the last step before a sink.
 

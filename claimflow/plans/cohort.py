@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 
 from claimflow.functions import clean_ndc, parse_claim_date, parse_days_supply, proper_ndc, strip_ws
 from claimflow.operators.joins import broadcast_if_small, salted_join
-from claimflow.operators.reshape import dedup_rows, unpivot_slots
+from claimflow.operators.reshape import dedup_rows, sort_by_patient, stringify_columns, unpivot_slots
 from claimflow.plans.sql_text import COHORT_CTES, clean_ndc_sql, date_sql, days_supply_sql, strip_sql
+from claimflow.session import materialize
 from claimflow.sources import tables
 
 LINE_COLUMNS = ["Patient_ID", "Diagnosis_Code", "Service_Date", "Med_Amount_Paid", "Med_Amount_Billed"]
@@ -341,7 +342,9 @@ def fill_adherence(
     supply = fills.select(
         "Patient_ID", "NDC",
         parse_claim_date("Fill_Date").alias("_start"),
-        parse_days_supply("Days_Supply").alias("_days"),
+        # A longer supply covers no more of the period, and a mistyped one could overflow the date.
+        F.when(parse_days_supply("Days_Supply") > period_days, period_days)
+        .otherwise(parse_days_supply("Days_Supply")).alias("_days"),
     ).where(F.col("_start").isNotNull() & (F.col("_days") > 0))
     events = supply.select(
         "Patient_ID", "NDC",
@@ -466,6 +469,15 @@ def run_medical_claims_long_nonblank(spark: SparkSession, root: str) -> DataFram
     return medical_lines(tables.medical(spark, root), drop_empty=True)
 
 
+def run_sort_by_patient(spark: SparkSession, root: str) -> DataFrame:
+    """The claim lines written in patient order, read back file by file in name order."""
+    return materialize(sort_by_patient(run_medical_claims_long(spark, root)), "sorted-lines")
+
+
+def run_stringify_columns(spark: SparkSession, root: str) -> DataFrame:
+    return stringify_columns(tables.accounts(spark, root))
+
+
 def run_condition_claims(spark: SparkSession, root: str) -> DataFrame:
     return condition_lines(tables.medical(spark, root), tables.diagnosis_list(spark, root))
 

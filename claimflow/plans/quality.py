@@ -30,7 +30,7 @@ from claimflow.plans.sql_text import (
 )
 from claimflow.session import work_dir
 from claimflow.sources import tables
-from claimflow.sources.files import write_parquet
+from claimflow.sources.files import publish, write_parquet
 
 # ---------------------------------------------------------------------------
 # Gates
@@ -80,6 +80,9 @@ def quality_gate(
 ) -> DataFrame:
     """Stage, check and conditionally publish ``candidate``; returns the report.
 
+    The published table is read with ``read_published``; until a new version is complete, and
+    whenever a check fails, that is the earlier one.
+
     ``publish_columns`` selects what is published from the staged rows (helper
     columns used only by the checks can be left out).
     """
@@ -88,7 +91,7 @@ def quality_gate(
     rows = checks.report(spark, gate_report(staged, failures))
     passed = rows.where("check = 'gate'").first()["passed"]
     if passed:
-        write_parquet(staged.select(*(publish_columns or staged.columns)), publish_path)
+        publish(staged.select(*(publish_columns or staged.columns)), publish_path)
     if report_path:
         (
             rows.withColumn("run_id", F.lit(run_id))

@@ -7,6 +7,8 @@ escaped by doubling them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -52,17 +54,17 @@ def read_csv_folder(
     """Read a folder of CSV files with a header, every column as text, white space kept.
 
     ``columns``, when given, fixes the expected header instead of reading it
-    first. Empty fields read as NULL (quoted empty strings too, unless
+    first. A file whose header differs fails the read. Empty fields read as NULL (quoted empty strings too, unless
     ``empty_as_null`` is false). A missing folder raises MissingInputError, or
     gives None with ``missing_ok``.
     """
     if not _check_input(spark, path, missing_ok):
         return None
-    reader = spark.read.options(**CSV_OPTIONS)
+    # Every file's header is compared with the schema: a file with its columns in another order fails
+    # the job instead of filling the wrong columns.
+    reader = spark.read.options(**CSV_OPTIONS).option("enforceSchema", "false")
     if columns is not None:
         reader = reader.schema(StructType([StructField(c, StringType()) for c in columns]))
-    else:
-        reader = reader.option("inferSchema", "false")
     df = reader.csv(path)
     if empty_as_null:
         df = df.select([F.nullif(F.col(c), F.lit("")).alias(c) for c in df.columns])
@@ -88,14 +90,6 @@ def write_csv(df: DataFrame, path: str, *, mode: str = "overwrite", partitions:
     )
 
 
-def output_partitions(spark: SparkSession, per_core: int = 2) -> int:
-    """Two output partitions per executor core: executors x cores x ``per_core`` (1 executor, 2 cores if unset)."""
-    conf = spark.sparkContext.getConf()
-    executors = int(conf.get("spark.executor.instances", "1") or 1)
-    cores = int(conf.get("spark.executor.cores", "2") or 2)
-    return per_core * executors * cores
-
-
 def write_parquet(df: DataFrame, path: str, *, partitions: int | None = None, partition_by: list[str] | None = None,
                   mode: str = "overwrite") -> None:
     """Write Parquet, replacing earlier output by default.
@@ -109,3 +103,34 @@ def write_parquet(df: DataFrame, path: str, *, partitions: int | None = None, pa
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """Complete versions of a published table, oldest first."""
+    if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    names = [s.getPath().getName() for s in folder.getFileSystem(
+        spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)]
+    return sorted(n for n in names if n.startswith("version-") and path_exists(spark, f"{path}/{n}/_SUCCESS"))
+
+
+def publish(df: DataFrame, path: str) -> None:
+    """Make ``df`` the current version of the table at ``path``, or leave the table as it was.
+
+    Each version is a folder of its own that readers see only once Spark has marked it complete, so a
+    write that fails half-way changes nothing. Earlier versions stay for readers still using them.
+    """
+    versions = _versions(df.sparkSession, path)
+    number = int(versions[-1].split("-")[1]) + 1 if versions else 1
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
+        f"{path}/version-{number:09d}-{uuid.uuid4().hex[:8]}")
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a published table."""
+    versions = _versions(spark, path)
+    if not versions:
+        raise MissingInputError(f"nothing was published at {path}")
+    return spark.read.parquet(f"{path}/{versions[-1]}")

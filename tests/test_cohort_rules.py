@@ -201,3 +201,15 @@ def test_sort_by_patient_spreads_a_hot_patient(spark):
         spark.conf.set(key, before)
     assert ids == sorted(ids, key=lambda x: (x is not None, x or ""))
     assert sum(per_task) == 400 and max(per_task) < 400
+
+
+def test_mistyped_days_supply_does_not_overflow(spark):
+    medical = spark.createDataFrame([("1", "250")], "Patient_ID string, Diagnosis_Code_1 string").select(
+        "*", *[F.lit(None).cast("string").alias(c) for c in (
+            "Diagnosis_Code_2", "Diagnosis_Code_3", "Diagnosis_Code_4", "Amount_Paid", "Amount_Billed")],
+        F.lit("1/2/15").alias("Service_Date"))
+    fills = spark.createDataFrame([("1", "00000000011", "1/3/15", "2147483647")],
+                                  "Patient_ID string, NDC string, Fill_Date string, Days_Supply string")
+    got = cohort.fill_adherence(medical, fills, spark.createDataFrame([("11",)], "ndc string"),
+                                spark.createDataFrame([("250",)], "diagnosis_code string")).collect()
+    assert [r.days_covered for r in got] == [365]

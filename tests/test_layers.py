@@ -7,8 +7,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from claimflow.operators import checks
 from claimflow.plans import curate, quality, warehouse
 from claimflow.sources import tables
+from claimflow.sources.files import publish, read_published
 
 
 def test_reject_splits_every_row_once(spark, small_dir, scratch):
@@ -36,14 +38,19 @@ def test_gate_publishes_only_when_every_check_passes(spark, scratch):
     target = f"{scratch}/published"
     report = quality.quality_gate(spark, good, quality.medical_gate_checks(), target, f"{scratch}/s1")
     assert report.where("check = 'gate'").first()["passed"]
-    assert spark.read.parquet(target).count() == 1
+    assert read_published(spark, target).count() == 1
 
     # Paid above billed fails the gate: nothing is published and the earlier table stays.
     bad = good.withColumn("Amount_Paid", F.lit("99.00"))
     report = quality.quality_gate(spark, bad, quality.medical_gate_checks(), target, f"{scratch}/s2")
     rows = {r["check"]: r for r in report.collect()}
     assert rows["billed_ge_paid"]["failed"] == 1 and not rows["gate"]["passed"]
-    assert spark.read.parquet(target).first()["Amount_Paid"] == "5.39"
+    assert read_published(spark, target).first()["Amount_Paid"] == "5.39"
+
+    # A write that fails half-way leaves the earlier table readable.
+    with pytest.raises(Exception):
+        publish(spark.range(9).select(F.raise_error(F.lit("disk full")).cast("string").alias("Amount_Paid")), target)
+    assert read_published(spark, target).first()["Amount_Paid"] == "5.39"
 
     # An empty input fails too.
     report = quality.quality_gate(spark, good.limit(0), quality.medical_gate_checks(), target, f"{scratch}/s3")
@@ -85,10 +92,10 @@ def test_warehouse_incremental_equals_full_and_reload_adds_nothing(spark, fills,
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
     # Re-running the load of one delivery after its progress record was lost still adds nothing.
-    warehouse._load_batch(spark, fills.where(F.to_date("Received_At") == F.lit(cut)), star, part, [])
+    warehouse._load_batch(spark, fills.where(F.to_date("Received_At") == F.lit(cut)), star, part)
     assert warehouse.read_fact(spark, part, star).count() == whole
 
-    report = {r["check"]: r for r in warehouse.integrity_report(spark, part, star, whole).collect()}
+    report = {r["check"]: r for r in warehouse.integrity_report(spark, part, star).collect()}
     assert all(r["passed"] for r in report.values()), report
 
 
@@ -101,3 +108,30 @@ def test_warehouse_keys_match_dimensions(spark, fills, scratch):
         joined = fact.join(d, fact[star.key_of(dim)] == d[star.key_of(dim)])
         assert joined.where(F.col("value") != F.col(natural)).count() == 0
         assert joined.count() == fact.where(F.col(natural).isNotNull()).count()
+
+
+def load_all(spark, star, path, *steps):
+    for rows in steps:
+        warehouse.load_deliveries(spark, rows, star, path, 200)
+    return warehouse.read_fact(spark, path, star).select(*star.fact_columns, "first_received_at")
+
+
+@pytest.mark.parametrize("medical", [False, True])
+def test_grown_late_and_partial_deliveries_end_in_the_same_fact(spark, small_dir, scratch, medical):
+    if medical:
+        star, rows = warehouse.MEDICAL_STAR, warehouse.medical_lines(tables.medical(spark, small_dir)).cache()
+    else:
+        star, rows = warehouse.PHARMACY_STAR, warehouse.pharmacy_fills(tables.pharmacy(spark, small_dir)).cache()
+    whole = load_all(spark, star, f"{scratch}/whole", rows)
+    day = F.dayofyear("Received_At")
+    some = F.pmod(F.xxhash64(*rows.columns), F.lit(3)) == 0
+    for name, first in {"grown": rows.where(some), "late": rows.where(day % 2 == 0), "cut": rows.where((day < 200) | some)}.items():
+        again = load_all(spark, star, f"{scratch}/{name}", first, rows, rows)
+        assert again.exceptAll(whole).isEmpty() and whole.exceptAll(again).isEmpty(), name
+        assert all(r["passed"] for r in warehouse.integrity_report(spark, f"{scratch}/{name}", star).collect())
+
+
+def test_row_counts_name_an_empty_source(spark):
+    staged = spark.createDataFrame([("b",)], "source string")
+    report = checks.check_row_counts({"a": spark.range(0), "b": spark.range(1)}, staged).collect()
+    assert sorted((r["check"], r["checked"], r["passed"]) for r in report) == [("row_count:a", 0, True), ("row_count:b", 1, True)]

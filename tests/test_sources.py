@@ -26,6 +26,13 @@ def test_csv_round_trip_keeps_text_exactly(spark, scratch):
     assert got == want
 
 
+def test_files_with_columns_in_another_order_are_refused(spark, scratch):
+    spark.createDataFrame([("1", "2")], "a string, b string").write.option("header", "true").csv(f"{scratch}/csv")
+    spark.createDataFrame([("2", "1")], "b string, a string").write.mode("append").option("header", "true").csv(f"{scratch}/csv")
+    with pytest.raises(Exception, match="header"):
+        read_csv_folder(spark, f"{scratch}/csv", columns=["a", "b"]).collect()
+
+
 def test_missing_inputs(spark, scratch):
     with pytest.raises(MissingInputError):
         read_csv_folder(spark, f"{scratch}/absent")
