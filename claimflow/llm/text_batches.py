@@ -17,7 +17,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BATCH_BYTES = 6 << 20
+# The arrays of a batch take about thirty times its text, and every core of an executor has one.
+BATCH_BYTES = 3 << 20
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
 
@@ -63,6 +64,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(shift, lengths) + np.arange(total, dtype=np.int64)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; faster than hashing for numbers that are mostly distinct."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
 @dataclass
 class Words:
     """The words of a batch: ``codes`` index ``distinct``; document ``d`` owns ``offsets[d]:offsets[d + 1]``."""

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from claimflow.llm.bpe import load_bpe, ship_vocabulary
-from claimflow.llm.text_batches import ranges, small_batches
+from claimflow.llm.text_batches import BATCH_BYTES, ranges, small_batches
 from claimflow.session import work_dir
 
 SHARD_TOKENS = 2_000_000
@@ -159,7 +159,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, end_id: int,
                    "symbols": symbols.astype(f"<u{width}").tobytes()}
             return pa.RecordBatch.from_pylist([row], schema=_ARROW_SCHEMA)
 
-        for batch in small_batches(batches, max_bytes=max(1, min(6 << 20, 2 * shard_tokens))):
+        for batch in small_batches(batches, max_bytes=min(BATCH_BYTES, 2 * shard_tokens)):
             ids, counts = bpe.encode_texts(batch.column("text"))
             held.append((np.insert(ids, np.cumsum(counts), end_id).astype(np.int32), counts + 1,
                          np.array(batch.column("doc_id").to_pylist(), object)))

@@ -24,7 +24,6 @@ null or lack a document are ignored; without any toxic label every score is near
 from __future__ import annotations
 
 import string
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -34,7 +33,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.llm.text_batches import small_batches, split_words
+from claimflow.llm.text_batches import Words, distinct, ranges, small_batches, split_words
 
 MAX_LABELLED = 8000
 THRESHOLD = 0.5
@@ -120,53 +119,53 @@ class ToxicChain:
         return np.array(powers)
 
 
-def learn_evidence(texts: list[str], toxic: list[int]) -> dict[str, float]:
+def learn_evidence(words: Words, toxic: np.ndarray) -> dict[str, float]:
     """Log-odds of the word forms that are found in toxic documents beyond accident."""
-    seen = {0: Counter(), 1: Counter()}
-    for text, label in zip(texts, toxic):
-        seen[label].update({f for w in set(text.split()) for f in word_forms(w)})
-    n_toxic, n_clean = sum(toxic), len(toxic) - sum(toxic)
+    n_toxic, n_clean = int(toxic.sum()), int((~toxic).sum())
     if not n_toxic or not n_clean:
         return {}
-    share, evidence = n_toxic / len(toxic), {}
-    for form, t in seen[1].items():
-        c = seen[0][form]
-        own = t / (t + c)
-        surprise = t * np.log(own / share) + (c * np.log((1 - own) / (1 - share)) if c else 0)
-        odds = np.log((t + 0.5) / (n_toxic + 1)) - np.log((c + 0.5) / (n_clean + 1))
-        if own > share and surprise >= MIN_SURPRISE and odds >= MIN_LOG_ODDS:
-            evidence[form] = float(odds)
-    return evidence
-
-
-def train_chain(texts: list[str], toxic: list[int], rounds: int = 300) -> ToxicChain:
+    known: dict[str, int] = {}
+    forms = [[known.setdefault(f, len(known)) for f in word_forms(w)] for w in words.distinct.to_pylist()]
+    counts = np.array([len(f) for f in forms], np.int64)
+    flat = np.fromiter((code for own in forms for code in own), np.int64, int(counts.sum()))
+    # Every document's distinct words, then their distinct forms.
+    doc, word = np.divmod(distinct(words.doc_of_word * len(forms) + words.codes), len(forms))
+    own = flat[ranges((np.cumsum(counts) - counts)[word], counts[word])]
+    doc, form = np.divmod(distinct(np.repeat(doc, counts[word]) * len(known) + own), len(known))
+    t, c = (np.bincount(form[toxic[doc] == label], minlength=len(known)) for label in (True, False))
+    share, own_share = n_toxic / len(toxic), t / np.maximum(t + c, 1)
+    surprise = t * np.log(np.maximum(own_share, 1e-9) / share) + c * np.log(np.maximum(1 - own_share, 1e-9) / (1 - share))
+    odds = np.log((t + 0.5) / (n_toxic + 1)) - np.log((c + 0.5) / (n_clean + 1))
+    telling = (own_share > share) & (surprise >= MIN_SURPRISE) & (odds >= MIN_LOG_ODDS)
+    return {form: float(odds[code]) for form, code in known.items() if telling[code]}
+
+
+def train_chain(texts: list[str], toxic: list[int], rounds: int = 100) -> ToxicChain:
     """Fit the chain's weights to the labelled words by gradient ascent on the penalised log-likelihood."""
-    chain = ToxicChain(learn_evidence(texts, toxic))
-    segments, labels, plain = [], [], 0
-    for text, label in zip(texts, toxic):
-        words = text.split()
-        evidence = chain.word_evidence(words) if chain.evidence else np.zeros(len(words))
-        for start in range(0, len(words), SEGMENT):
-            own = np.zeros(SEGMENT)
-            part = evidence[start : start + SEGMENT]
-            own[: len(part)] = part
-            if part.any():
-                segments.append(own)
-                labels.append((own > 0) & (label == 1))
-            else:
-                plain += 1
-    if not segments:
+    words, is_toxic = split_words(pa.array(texts, pa.string())), np.array(toxic, bool)
+    chain = ToxicChain(learn_evidence(words, is_toxic))
+    if not chain.evidence:
         return chain
+    evidence = chain.word_evidence(words.distinct.to_pylist())[words.codes]
+    # Documents are cut into segments of equal length; only those with evidence are held one by one.
+    doc = words.doc_of_word
+    place = np.arange(len(doc)) - words.offsets[doc]
+    segment = doc * (int(place.max()) // SEGMENT + 1) + place // SEGMENT
+    telling, row = np.unique(segment[evidence > 0], return_inverse=True)
+    segments = np.zeros((len(telling), SEGMENT))
+    segments[row, place[evidence > 0] % SEGMENT] = evidence[evidence > 0]
+    labels = (segments > 0) & is_toxic[telling // (int(place.max()) // SEGMENT + 1)][:, None]
+    plain = len(distinct(segment)) - len(telling)
     # All segments without evidence are the same one, weighted by their number.
-    x = np.array([*segments, np.zeros(SEGMENT)])
-    y = np.array([*labels, np.zeros(SEGMENT, bool)]).astype(np.int64)
+    x = np.vstack([segments, np.zeros(SEGMENT)])
+    y = np.vstack([labels, np.zeros(SEGMENT, bool)]).astype(np.int64)
     weight = np.array([1.0] * len(segments) + [float(max(plain, 1))])
     weight /= weight.sum()
     theta, slope, square = np.array([-4.0, 1.0, 0.0, 0.0, 0.0]), np.zeros(5), np.zeros(5)
     for n in range(1, rounds + 1):
         gradient = _gradient(theta, x, y, weight) - 1e-4 * theta
         slope, square = 0.9 * slope + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
-        theta = theta + 0.1 * (slope / (1 - 0.9**n)) / (np.sqrt(square / (1 - 0.99**n)) + 1e-8)
+        theta = theta + 0.2 * (slope / (1 - 0.9**n)) / (np.sqrt(square / (1 - 0.99**n)) + 1e-8)
     chain.bias, chain.trust = float(theta[0]), float(theta[1])
     chain.steps = np.array([[0.0, theta[2]], [theta[3], theta[4]]])
     features = [mark_batch(chain, b.column("text"))[0]
