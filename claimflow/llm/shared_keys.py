@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimflow.llm.text_batches import release_memory
 from claimflow.session import materialize, remove_folder, work_dir
 
 SETTLED, OPEN, COUNT = 0, 1, 2
@@ -109,6 +110,7 @@ def rows_of_shared_keys(rows: DataFrame, least: int, per_document: bool, name: s
 def _with_end(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
     yield from (b for b in batches if b.num_rows)
     yield None
+    release_memory()
 
 
 def _batch(data: np.ndarray, first: np.ndarray, state: np.ndarray, part: int, seen: np.ndarray) -> pa.RecordBatch:
