@@ -34,7 +34,7 @@ from claimflow.llm.text_batches import ranges, small_batches, split_words
 NO_PAIR = np.iinfo(np.int64).max
 WORD_END = "</w>"
 # Words whose ids a worker process remembers: some 150 bytes each.
-KEPT_WORDS = 250_000
+KEPT_WORDS = 150_000
 PIECE = regex.compile(r"[\n\r\t]|'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 # Chunks hold no ASCII white space, so these signs can stand for a chunk's end and the special tokens.
 CHUNK_END, SPECIAL_SIGNS = "\n", "\r\t"

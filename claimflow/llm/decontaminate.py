@@ -30,6 +30,8 @@ WINDOW_WORDS = 8
 MIN_RUN_WORDS = 13
 MIN_SHARE = 0.5
 FILTER_BUCKETS = 1 << 22
+# Templates are lists of Python strings, so fewer texts are held at a time.
+BATCH_BYTES = 1 << 20
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
 UNITS = frozenset(
     "mm cm m km in ft yd mi inch inches foot feet yard yards mile miles meter meters metre metres g kg mg lb lbs oz "
@@ -78,7 +80,7 @@ def template_windows(texts: DataFrame, known: Broadcast | None = None) -> DataFr
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = None if known is None else np.unpackbits(known.value)
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, max_bytes=BATCH_BYTES):
             templates = [template(t) for t in batch.column("text").to_pylist()]
             lengths = np.array([len(w) for w, _ in templates])
             flat = pa.array([w for words, _ in templates for w in words], pa.string()).dictionary_encode()
