@@ -56,7 +56,9 @@ def clean_ndc(c: str | Column) -> Column:
 
     Strip outer white space, delete every '-', then left-pad with '0' to 11
     characters when shorter. Longer values are never truncated, no digit check
-    is made and NULL stays NULL, so cleaning twice equals cleaning once.
+    is made and NULL stays NULL. Cleaning twice equals cleaning once, unless
+    deleting a dash uncovers white space at an end of a code of 11 or more
+    characters.
     """
     s = F.replace(strip_ws(c), F.lit("-"), F.lit(""))
     return F.when(F.length(s) >= NDC_WIDTH, s).otherwise(F.lpad(s, NDC_WIDTH, "0"))

@@ -45,8 +45,6 @@ def _norm_people(df: DataFrame, *ids: str) -> DataFrame:
         std_name("email").alias("email"),
         "latitude",
         "longitude",
-        F.substring(first, 1, 2).alias("head"),
-        F.substring(F.reverse(first), 1, 2).alias("tail"),
     )
 
 
@@ -62,9 +60,8 @@ def _block(inq: DataFrame, acc: DataFrame, keys: list[str]) -> DataFrame:
 def match_candidates(accounts: DataFrame, inquiries: DataFrame) -> DataFrame:
     """Inquiry-account candidate pairs with features, taken over all account versions.
 
-    Blocks: same last name and the first name's first two letters; same last
-    name and its last two letters (a one-letter typo keeps one of them); same
-    email. Each (inquiry, account) keeps its best feature values over versions.
+    Blocks: same last name and first names within one edit, wherever it is (they
+    share a name variant); same email. Each (inquiry, account) keeps its best feature values over versions.
     """
     # Versions of an account whose normalised person fields are equal give equal features, so each such
     # set is kept once, under its earliest updated_at (deterministic, so every use agrees on the key).
@@ -74,8 +71,7 @@ def match_candidates(accounts: DataFrame, inquiries: DataFrame) -> DataFrame:
     )
     inq = _norm_people(identity.distinct_inquiries(inquiries), "inquiry_id")
     pairs = (
-        _block(inq, acc, ["last", "head"])
-        .unionByName(_block(inq, acc, ["last", "tail"]))
+        _block(identity.with_name_variants(inq, "first"), identity.with_name_variants(acc, "first"), ["last", "_variant"])
         .unionByName(_block(inq, acc, ["email"]))
         .distinct()
     )
