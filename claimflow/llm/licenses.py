@@ -3,7 +3,8 @@
 Lines, paragraphs and whole texts are normalised to lower-case words and compared
 with licence templates by the Dice coefficient over word bigrams. Two texts can
 only reach the threshold if their numbers of bigrams are close, so these bounds
-rule out nearly every line before any bigram is built.
+rule out many lines before any bigram is built. So does a search for words that no
+sufficiently similar text can lack.
 
 Everything runs as native column expressions in one pass without a shuffle. Null
 and empty texts have no notices. Repeated rows give repeated results. Extra
@@ -12,6 +13,7 @@ columns are not read. An empty table gives an empty result.
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -75,6 +77,22 @@ def size_bounds(size: int, min_dice: float) -> tuple[float, float]:
     return size * min_dice / (2 - min_dice), size * (2 - min_dice) / min_dice
 
 
+def telling_words(grams: list[str], min_dice: float) -> set[str]:
+    """Words of a template of which every text that reaches the coefficient has at least one.
+
+    Such a text shares most bigrams, so it cannot miss all bigrams of a few words. Long words are taken
+    first, since other texts seldom have them.
+    """
+    needed = math.ceil(min_dice * (math.ceil(size_bounds(len(grams), min_dice)[0]) + len(grams)) / 2 - 1e-9)
+    left, chosen = [g.split() for g in grams], set()
+    for word in sorted({w for g in left for w in g}, key=lambda w: (-len(w), w)):
+        if len(left) < needed:
+            break
+        chosen.add(word)
+        left = [g for g in left if word not in g]
+    return chosen
+
+
 def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES, min_dice: float = MIN_DICE) -> DataFrame:
     """Notices found: doc_id, the notice as written, the closest template's licence and their Dice coefficient."""
     known = [(name, bigrams(normal_words(text))) for name, texts in templates.items() for text in texts]
@@ -92,6 +110,8 @@ def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
     # a repeated bigram counts once, so a long unit is judged by its distinct bigrams.
     found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.explode(units).alias("notice")).where(
         F.length("notice") >= 2 * int(least))
+    telling = "|".join(sorted({w for _, grams in known for w in telling_words(grams, min_dice)}))
+    found = found.where(F.lower("notice").rlike(f"(?<![a-z0-9])(?:{telling})(?![a-z0-9])"))
     words = F.filter(F.split(F.lower("notice"), "[^a-z0-9]+"), lambda w: w != "")
     counted = found.select("doc_id", "notice", words.alias("words"))
     pairs = F.array_distinct(F.zip_with(F.expr("slice(words, 1, greatest(size(words) - 1, 0))"),
