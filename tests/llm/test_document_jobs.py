@@ -31,7 +31,10 @@ def made_up_texts() -> list[str | None]:
     """Invented texts: near and exact copies, shared passages and lines, null, empty and one very long text."""
     rng = random.Random(5)
     words = [f"w{n}" for n in range(400)]
-    text = lambda n: " ".join(rng.choices(words, k=n))
+
+    def text(n: int) -> str:
+        return " ".join(rng.choices(words, k=n))
+
     passage, line, base = text(45), "A shared line", text(120).split()
     texts: list[str | None] = [None, None, "", "  \n\t", "one two", "one  two\n", "a b " * 60, text(20_000)]
     for _ in range(30):
@@ -107,7 +110,10 @@ def test_token_files_hold_documents_in_order(spark, docs, scratch, empty):
 @pytest.mark.parametrize("least", [1, 3, 12])
 def test_shared_lines_go_in_every_document(docs, least):
     texts = {n: t or "" for n, t in enumerate(made_up_texts()) if n != 9}
-    key = lambda line: line.strip(" \t\n\x0b\f\r").lower()
+
+    def key(line: str) -> str:
+        return line.strip(" \t\n\x0b\f\r").lower()
+
     counts = Counter(k for text in [*texts.values(), made_up_texts()[9]] for k in {key(x) for x in text.split("\n")} if k)
     found = {row.row.doc_id: row for row in line_dedup.with_kept_text(docs, min_documents=least).collect()}
     for n, text in texts.items():
@@ -164,7 +170,7 @@ def test_leaked_and_reworded_questions_are_found(spark, empty):
     changed = question.replace("120", "340").replace("Norville", "Eastham")
     mixed = "We bought 5 pears and 5 plums so then there were 5 fruits of each kind in the basket"
     benchmark = spark.createDataFrame([(1, question), (2, mixed), (3, None), (4, "too short")], "item_id long, text string")
-    texts = ["Some words first. " + question, changed.upper()[:0] + changed + " and more", mixed.replace("5 plums", "7 plums"),
+    texts = ["Some words first. " + question, changed + " and more", mixed.replace("5 plums", "7 plums"),
              "An unrelated text about trains and rivers in the old days of the second century", None, "", "too short"]
     docs = spark.createDataFrame([(n, t, "x", None) for n, t in enumerate(texts)], SCHEMA)
     found = {(r.doc_id, r.item_id): r.changed_values for r in decontaminate.contaminated(docs, benchmark).collect()}
