@@ -33,7 +33,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.llm.text_batches import Words, distinct, ranges, small_batches, split_words
+from claimflow.llm.text_batches import distinct, ranges, small_batches, split_words
+from claimflow.session import materialize
 
 MAX_LABELLED = 8000
 THRESHOLD = 0.5
@@ -119,48 +120,92 @@ class ToxicChain:
         return np.array(powers)
 
 
-def learn_evidence(words: Words, toxic: np.ndarray) -> dict[str, float]:
+def form_counts(texts: DataFrame) -> DataFrame:
+    """How many toxic and clean documents of ``text, toxic`` hold each word form."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            words, toxic = split_words(batch.column("text")), batch.column("toxic").to_numpy() > 0
+            known: dict[str, int] = {}
+            forms = [[known.setdefault(f, len(known)) for f in word_forms(w)] for w in words.distinct.to_pylist()]
+            counts = np.array([len(f) for f in forms], np.int64)
+            flat = np.fromiter((code for own in forms for code in own), np.int64, int(counts.sum()))
+            # Every document's distinct words, then their distinct forms.
+            doc, word = np.divmod(distinct(words.doc_of_word * len(forms) + words.codes), max(len(forms), 1))
+            own = flat[ranges((np.cumsum(counts) - counts)[word], counts[word])]
+            doc, form = np.divmod(distinct(np.repeat(doc, counts[word]) * len(known) + own), max(len(known), 1))
+            t, c = (np.bincount(form[toxic[doc] == label], minlength=len(known)) for label in (True, False))
+            yield pa.RecordBatch.from_arrays([pa.array(list(known), pa.string()), pa.array(t), pa.array(c)],
+                                             names=["form", "toxic", "clean"])
+
+    return texts.mapInArrow(count, "form string, toxic long, clean long").groupBy("form").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+
+
+def learn_evidence(texts: DataFrame) -> dict[str, float]:
     """Log-odds of the word forms that are found in toxic documents beyond accident."""
-    n_toxic, n_clean = int(toxic.sum()), int((~toxic).sum())
+    n_toxic, n_clean = texts.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
     if not n_toxic or not n_clean:
         return {}
-    known: dict[str, int] = {}
-    forms = [[known.setdefault(f, len(known)) for f in word_forms(w)] for w in words.distinct.to_pylist()]
-    counts = np.array([len(f) for f in forms], np.int64)
-    flat = np.fromiter((code for own in forms for code in own), np.int64, int(counts.sum()))
-    # Every document's distinct words, then their distinct forms.
-    doc, word = np.divmod(distinct(words.doc_of_word * len(forms) + words.codes), len(forms))
-    own = flat[ranges((np.cumsum(counts) - counts)[word], counts[word])]
-    doc, form = np.divmod(distinct(np.repeat(doc, counts[word]) * len(known) + own), len(known))
-    t, c = (np.bincount(form[toxic[doc] == label], minlength=len(known)) for label in (True, False))
-    share, own_share = n_toxic / len(toxic), t / np.maximum(t + c, 1)
-    surprise = t * np.log(np.maximum(own_share, 1e-9) / share) + c * np.log(np.maximum(1 - own_share, 1e-9) / (1 - share))
-    odds = np.log((t + 0.5) / (n_toxic + 1)) - np.log((c + 0.5) / (n_clean + 1))
-    telling = (own_share > share) & (surprise >= MIN_SURPRISE) & (odds >= MIN_LOG_ODDS)
-    return {form: float(odds[code]) for form, code in known.items() if telling[code]}
-
-
-def train_chain(texts: list[str], toxic: list[int], rounds: int = 100) -> ToxicChain:
-    """Fit the chain's weights to the labelled words by gradient ascent on the penalised log-likelihood."""
-    words, is_toxic = split_words(pa.array(texts, pa.string())), np.array(toxic, bool)
-    chain = ToxicChain(learn_evidence(words, is_toxic))
+    t, c, share = F.col("toxic"), F.col("clean"), n_toxic / (n_toxic + n_clean)
+    own_share = t / (t + c)
+    surprise = (t * F.log(F.greatest(own_share, F.lit(1e-9)) / share)
+                + c * F.log(F.greatest(1 - own_share, F.lit(1e-9)) / (1 - share)))
+    odds = F.log((t + 0.5) / (n_toxic + 1)) - F.log((c + 0.5) / (n_clean + 1))
+    found = form_counts(texts).where((own_share > share) & (surprise >= MIN_SURPRISE) & (odds >= MIN_LOG_ODDS)).select(
+        "form", odds.alias("odds")).toArrow().to_pydict()
+    return dict(zip(found["form"], found["odds"]))
+
+
+def training_segments(texts: DataFrame, chain: ToxicChain) -> DataFrame:
+    """Stretches of ``SEGMENT`` words as their ``evidence``, their document's label and how often they occur.
+
+    All stretches without evidence are one row.
+    """
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            words, toxic = split_words(batch.column("text")), batch.column("toxic").to_numpy()
+            evidence, doc = chain.word_evidence(words.distinct.to_pylist())[words.codes], words.doc_of_word
+            place = np.arange(len(doc)) - words.offsets[doc]
+            most = int(place.max(initial=0)) // SEGMENT + 1
+            segment, told = doc * most + place // SEGMENT, evidence > 0
+            telling, row = np.unique(segment[told], return_inverse=True)
+            segments = np.zeros((len(telling) + 1, SEGMENT))
+            segments[row, place[told] % SEGMENT] = evidence[told]
+            times = np.append(np.ones(len(telling), np.int64), len(distinct(segment)) - len(telling))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(segments), pa.list_(pa.float64())), pa.array(np.append(toxic[telling // most], 0), pa.int32()),
+                 pa.array(times)], names=["evidence", "toxic", "times"])
+
+    return texts.mapInArrow(cut, "evidence array<double>, toxic int, times long").groupBy("evidence", "toxic").agg(
+        F.sum("times").alias("times"))
+
+
+def document_features(texts: DataFrame, chain: ToxicChain) -> DataFrame:
+    """What the chain says of every document of ``text, toxic``, with its label."""
+
+    def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            features = mark_batch(chain, batch.column("text"))[0]
+            yield pa.RecordBatch.from_arrays([pa.array(list(features), pa.list_(pa.float64())), batch.column("toxic")],
+                                             names=["features", "toxic"])
+
+    return texts.mapInArrow(mark, "features array<double>, toxic int")
+
+
+def train_chain(texts: DataFrame, rounds: int = 100) -> ToxicChain:
+    """Fit the chain's weights to labelled documents (``text, toxic``) by ascent on the penalised log-likelihood.
+
+    Texts are read by the tasks; only word forms that tell, stretches with evidence and features come back.
+    """
+    chain = ToxicChain(learn_evidence(texts))
     if not chain.evidence:
         return chain
-    evidence = chain.word_evidence(words.distinct.to_pylist())[words.codes]
-    # Documents are cut into segments of equal length; only those with evidence are held one by one.
-    doc = words.doc_of_word
-    place = np.arange(len(doc)) - words.offsets[doc]
-    segment = doc * (int(place.max()) // SEGMENT + 1) + place // SEGMENT
-    telling, row = np.unique(segment[evidence > 0], return_inverse=True)
-    segments = np.zeros((len(telling), SEGMENT))
-    segments[row, place[evidence > 0] % SEGMENT] = evidence[evidence > 0]
-    labels = (segments > 0) & is_toxic[telling // (int(place.max()) // SEGMENT + 1)][:, None]
-    plain = len(distinct(segment)) - len(telling)
-    # All segments without evidence are the same one, weighted by their number.
-    x = np.vstack([segments, np.zeros(SEGMENT)])
-    y = np.vstack([labels, np.zeros(SEGMENT, bool)]).astype(np.int64)
-    weight = np.array([1.0] * len(segments) + [float(max(plain, 1))])
-    weight /= weight.sum()
+    found = training_segments(texts, chain).toArrow()
+    x = found["evidence"].combine_chunks().flatten().to_numpy().reshape(-1, SEGMENT)
+    y = ((x > 0) & (found["toxic"].to_numpy() > 0)[:, None]).astype(np.int64)
+    weight = found["times"].to_numpy() / found["times"].to_numpy().sum()
     theta, slope, square = np.array([-4.0, 1.0, 0.0, 0.0, 0.0]), np.zeros(5), np.zeros(5)
     for n in range(1, rounds + 1):
         gradient = _gradient(theta, x, y, weight) - 1e-4 * theta
@@ -168,9 +213,9 @@ def train_chain(texts: list[str], toxic: list[int], rounds: int = 100) -> ToxicC
         theta = theta + 0.2 * (slope / (1 - 0.9**n)) / (np.sqrt(square / (1 - 0.99**n)) + 1e-8)
     chain.bias, chain.trust = float(theta[0]), float(theta[1])
     chain.steps = np.array([[0.0, theta[2]], [theta[3], theta[4]]])
-    features = [mark_batch(chain, b.column("text"))[0]
-                for b in small_batches([pa.record_batch([pa.array(texts, pa.string())], names=["text"])])]
-    chain.document_weights = _logistic_weights(np.concatenate(features), np.array(toxic, float))
+    marked = document_features(texts, chain).toArrow()
+    features = marked["features"].combine_chunks().flatten().to_numpy().reshape(-1, 3)
+    chain.document_weights = _logistic_weights(features, marked["toxic"].to_numpy().astype(float))
     return chain
 
 
@@ -216,9 +261,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
     )
     # At most max_labelled rows of two numbers, so the sample is broadcast and the texts are not shuffled.
-    rows = docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(chosen), "doc_id").select(
-        "text", "toxic").toArrow().to_pydict()
-    return train_chain(rows["text"], rows["toxic"])
+    texts = docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(chosen), "doc_id").select(
+        "text", F.col("toxic").cast("int").alias("toxic"))
+    return train_chain(materialize(texts, "labelled-texts"))
 
 
 def mark_batch(chain: ToxicChain, texts: pa.Array) -> tuple[np.ndarray, list[list[dict]]]:
