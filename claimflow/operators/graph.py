@@ -1,5 +1,9 @@
 """Connected components of an edge table, as iterated DataFrame joins.
 
+First every vertex and its smaller neighbours are tied to the smallest of them
+instead of to each other. That keeps the components, and a dense group is left
+with about one edge per vertex.
+
 Each round every vertex takes the smallest label among itself and its
 neighbours (a join of edges with labels and a partial-aggregated min), then
 jumps to its label's label (a self-join), which roughly halves chain lengths.
@@ -42,13 +46,20 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
+    pairs = save(
+        edges.where(F.col(src) != F.col(dst)).select(F.greatest(src, dst).alias("high"), F.least(src, dst).alias("low")).distinct(),
+        "pairs",
+    )
+    lowest = pairs.groupBy("high").agg(F.min("low").alias("root"))
+    stars = lowest.select(F.col("high").alias("x"), F.col("root").alias("y")).unionByName(
+        pairs.join(lowest, "high").where(F.col("low") != F.col("root")).select(F.col("low").alias("x"), F.col("root").alias("y"))
+    ).distinct()
     both = save(
-        edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-        .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-        .where(F.col("a") != F.col("b"))
-        .distinct(),
+        stars.select(F.inline(F.array(F.struct(F.col("x").alias("a"), F.col("y").alias("b")),
+                                      F.struct(F.col("y").alias("a"), F.col("x").alias("b"))))),
         "edges",
     )
+    remove_folder(spark, f"{folder}/pairs")
     labels = save(
         both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "id"),
         "round-0",
