@@ -214,7 +214,7 @@ def alias_updates(spark: SparkSession, accounts_source: str, inquiries_source: s
     inquiries) and written as a new snapshot, so a newer account version can
     merge or split groups.
     """
-    from claimflow.plans.identity import alias_groups, alias_pairs, contacts
+    from claimflow.plans.identity import alias_groups, alias_links, contacts
 
     history = f"{target}/_history"
 
@@ -227,7 +227,7 @@ def alias_updates(spark: SparkSession, accounts_source: str, inquiries_source: s
         acc = spark.read.schema(accounts_schema).parquet(acc_path)
         inq = spark.read.schema(inquiries_schema).parquet(inq_path)
         c = contacts(acc, inq)
-        groups = alias_groups(c, alias_pairs(c))
+        groups = alias_groups(c, alias_links(c))
         stamp = int(dt.datetime.now(dt.timezone.utc).timestamp() * 1000)
         groups.write.mode("overwrite").parquet(f"{target}/snapshots/batch_id={stamp}")
 

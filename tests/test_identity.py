@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import random
 from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimflow.operators.graph import ConvergenceError, connected_components
 from claimflow.plans import identity
@@ -72,10 +74,11 @@ def test_pairs_and_groups_match_brute_force(spark, scale):
             parent[max(ra, rb)] = min(ra, rb)
     comp = {r.contact_key: find(r.contact_key) for r in rows}
     size = Counter(comp.values())
-    groups = identity.alias_groups(contact, pairs).collect()
-    assert len(groups) == len(rows)
-    for g in groups:
-        assert g.alias_key == comp[g.contact_key] and g.group_size == size[comp[g.contact_key]]
+    for links in (pairs, identity.alias_links(contact)):
+        groups = identity.alias_groups(contact, links).collect()
+        assert len(groups) == len(rows)
+        for g in groups:
+            assert g.alias_key == comp[g.contact_key] and g.group_size == size[comp[g.contact_key]]
 
 
 def test_long_chain_merges_and_round_limit_raises(spark):
@@ -151,3 +154,25 @@ def test_name_variants_share_one_for_every_pair_within_one_edit(spark):
                 assert a in shared
             elif within_one_edit(a, b) is not None:
                 assert len(shared) == 1, (a, b)
+
+
+def test_links_give_the_groups_of_all_pairs(spark):
+    # Made-up contacts around cell corners, some exactly one tolerance apart, on both sides of zero.
+    rng = random.Random(11)
+    steps = [-0.1, -0.05, -0.000001, 0.0, 0.000001, 0.05, 0.1]
+    rows = [(f"k{n:03d}", rng.choice(["ann", "anna", "axn", "bob"]), rng.choice(["lee", "roe", "ng", "poe", "díaz"]),
+             round(rng.choice(steps) + rng.uniform(-0.03, 0.03) * rng.randrange(2), 6),
+             round(rng.choice(steps) + rng.uniform(-0.03, 0.03) * rng.randrange(2), 6)) for n in range(150)]
+    rows += [(f"d{n:03d}", "ann", f"wide{n // 4}", round(0.05 * (n % 2) + rng.uniform(0, 0.05), 6),
+              round(0.05 * (n % 2) + rng.uniform(0, 0.05), 6)) for n in range(200)]
+    contact = spark.createDataFrame(
+        rows, "contact_key string, first_name string, last_name string, latitude double, longitude double").cache()
+    got = {tuple(r) for r in identity.alias_groups(contact, identity.alias_links(contact)).collect()}
+    assert got == {tuple(r) for r in identity.alias_groups(contact, identity.alias_pairs(contact)).collect()}
+
+
+def test_links_grow_with_contacts_not_their_pairs(spark):
+    contact = spark.range(400).select(
+        F.format_string("k%03d", "id").alias("contact_key"), F.lit("ann").alias("first_name"), F.lit("lee").alias("last_name"),
+        (F.col("id") / 4000).alias("latitude"), (F.col("id") / 4000).alias("longitude"))
+    assert identity.alias_links(contact).count() < 410
