@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -151,13 +151,32 @@ def run_check_billed_vs_paid(spark: SparkSession, root: str) -> DataFrame:
     return checks.check_billed_vs_paid(dedup_rows(tables.medical(spark, root)))
 
 
+def audit_ndc_formats(fills: DataFrame, offenders_path: str) -> DataFrame:
+    """The format report of cleaned drug codes; the rows that fail it are written to ``offenders_path``."""
+    write_parquet(checks.ndc_format_offenders(fills), offenders_path)
+    return checks.ndc_format_audit(fills)
+
+
 def run_ndc_format_audit(spark: SparkSession, root: str) -> DataFrame:
-    return checks.ndc_format_audit(cohort.clean_fills(dedup_rows(tables.pharmacy(spark, root))))
+    fills = cohort.clean_fills(dedup_rows(tables.pharmacy(spark, root)))
+    return audit_ndc_formats(fills, f"{work_dir(spark, 'ndc-audit')}/offenders")
+
+
+def cohort_output_audit(drugs: DataFrame) -> DataFrame:
+    """The format report over all cohort pairs, from the number of pairs of each drug (``NDC, pairs``)."""
+    wrong = F.col("NDC").isNull() | (F.length("NDC") != 11)
+    dashed = F.coalesce(F.contains("NDC", F.lit("-")), F.lit(False))
+
+    def pairs_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("pairs"))), F.lit(0)).cast("bigint")
+
+    return drugs.agg(
+        pairs_where(F.lit(True)).alias("rows"), pairs_where(wrong).alias("wrong_length"), pairs_where(dashed).alias("with_dash")
+    ).withColumn("passed", (F.col("wrong_length") == 0) & (F.col("with_dash") == 0))
 
 
 def run_cohort_output_audit(spark: SparkSession, root: str) -> DataFrame:
-    audit = checks.ndc_format_audit(cohort.run_cohort_pairs(spark, root))
-    return audit.select(F.col("checked").alias("rows"), "wrong_length", "with_dash", "passed")
+    return cohort_output_audit(cohort.run_cohort_drug_summary(spark, root))
 
 
 # ---------------------------------------------------------------------------

@@ -135,3 +135,13 @@ def test_row_counts_name_an_empty_source(spark):
     staged = spark.createDataFrame([("b",)], "source string")
     report = checks.check_row_counts({"a": spark.range(0), "b": spark.range(1)}, staged).collect()
     assert sorted((r["check"], r["checked"], r["passed"]) for r in report) == [("row_count:a", 0, True), ("row_count:b", 1, True)]
+
+
+def test_format_audits_keep_offenders_and_weigh_drugs_by_pairs(spark, scratch):
+    fills = spark.createDataFrame([("00000000001",), ("1-2",), (None,), ("123456789012",)], "NDC string")
+    report = quality.audit_ndc_formats(fills, f"{scratch}/offenders").first()
+    assert tuple(report) == (4, 3, 1, False)
+    assert {r.NDC for r in spark.read.parquet(f"{scratch}/offenders").collect()} == {"1-2", None, "123456789012"}
+    drugs = spark.createDataFrame([("00000000001", 5), ("1-2", 3), ("123456789012", 2)], "NDC string, pairs long")
+    assert tuple(quality.cohort_output_audit(drugs).first()) == (10, 5, 3, False)
+    assert tuple(quality.cohort_output_audit(drugs.limit(0)).first()) == (0, 0, 0, True)
