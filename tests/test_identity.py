@@ -176,3 +176,14 @@ def test_links_grow_with_contacts_not_their_pairs(spark):
         F.format_string("k%03d", "id").alias("contact_key"), F.lit("ann").alias("first_name"), F.lit("lee").alias("last_name"),
         (F.col("id") / 4000).alias("latitude"), (F.col("id") / 4000).alias("longitude"))
     assert identity.alias_links(contact).count() < 410
+
+
+def test_merging_account_versions_keeps_the_newest_in_any_order(spark, small_dir, scratch):
+    versions = tables.accounts(spark, small_dir)
+    newest = {tuple(r) for r in identity.current_accounts(versions).collect()}
+    middle = versions.select(F.expr("percentile_approx(unix_seconds(cast(updated_at as timestamp)), 0.5)")).first()[0]
+    late = F.unix_seconds(F.col("updated_at").cast("timestamp")) > middle
+    for batch in (versions.where(late), versions.where(~late), versions.where(late)):
+        merged = identity.merge_account_versions(spark, batch, f"{scratch}/accounts")
+    assert merged.count() == len(newest)
+    assert {tuple(r) for r in merged.collect()} == newest
