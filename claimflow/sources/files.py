@@ -105,15 +105,20 @@ def write_parquet(df: DataFrame, path: str, *, partitions: int | None = None, pa
     writer.parquet(path)
 
 
-def _versions(spark: SparkSession, path: str) -> list[str]:
-    """Complete versions of a published table, oldest first."""
+def complete_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the folders in ``path`` that start with ``prefix`` and that Spark has marked complete."""
     if not path_exists(spark, path):
         return []
     jvm = spark.sparkContext._jvm
     folder = jvm.org.apache.hadoop.fs.Path(path)
     names = [s.getPath().getName() for s in folder.getFileSystem(
         spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)]
-    return sorted(n for n in names if n.startswith("version-") and path_exists(spark, f"{path}/{n}/_SUCCESS"))
+    return [n for n in names if n.startswith(prefix) and path_exists(spark, f"{path}/{n}/_SUCCESS")]
+
+
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """Complete versions of a published table, oldest first."""
+    return sorted(complete_folders(spark, path, "version-"))
 
 
 def publish(df: DataFrame, path: str) -> None:

@@ -22,6 +22,7 @@ query keeps the provider recorded in its checkpoint.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,11 +33,14 @@ from claimflow.functions import clean_ndc, is_ndc11, parse_amount, parse_claim_d
 from claimflow.operators.joins import broadcast_if_small
 from claimflow.operators.reshape import unpivot_slots
 from claimflow.plans.cohort import LINE_COLUMNS, listed_spellings
+from claimflow.session import remove_folder
 from claimflow.sources import tables
-from claimflow.sources.files import path_exists
+from claimflow.sources.files import complete_folders, path_exists
 
 # Rows arriving more than this many days after their fill date count as late.
 LATE_AFTER_DAYS = 30
+# Snapshots kept for readers that are still using an earlier one.
+KEPT_SNAPSHOTS = 3
 
 STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -75,12 +79,28 @@ def _append_files(df: DataFrame, target: str, checkpoint: str, available_now: bo
     return _start(writer.option("path", target), available_now)
 
 
+class Snapshots:
+    """Complete results in ``<target>/batch_id=<n>``; of those that this run wrote, only the newest few are kept."""
+
+    def __init__(self, target: str):
+        self.target, self.written = target, []
+
+    def add(self, result: DataFrame, number: int) -> None:
+        path = f"{self.target}/batch_id={number}"
+        result.write.mode("overwrite").parquet(path)
+        self.written.append(path)
+        while len(self.written) > KEPT_SNAPSHOTS:
+            remove_folder(result.sparkSession, self.written.pop(0))
+
+
 def write_snapshots(df: DataFrame, target: str, checkpoint: str, available_now: bool,
                     mode: str = "complete") -> StreamingQuery:
     """Write each micro-batch's complete result as snapshot ``<target>/batch_id=<n>``."""
 
+    snapshots = Snapshots(target)
+
     def save(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        snapshots.add(batch, batch_id)
 
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(save)
     return _start(writer, available_now)
@@ -88,10 +108,10 @@ def write_snapshots(df: DataFrame, target: str, checkpoint: str, available_now:
 
 def read_snapshot(spark: SparkSession, target: str) -> DataFrame:
     """The newest complete snapshot written by ``write_snapshots``."""
-    if not path_exists(spark, target):
+    numbers = [int(name.split("=")[1]) for name in complete_folders(spark, target, "batch_id=")]
+    if not numbers:
         raise FileNotFoundError(f"no snapshots in {target}")
-    versions = spark.read.parquet(target).select("batch_id").distinct().agg(F.max("batch_id")).first()[0]
-    return spark.read.parquet(f"{target}/batch_id={versions}")
+    return spark.read.parquet(f"{target}/batch_id={max(numbers)}")
 
 
 # ---------------------------------------------------------------------------
@@ -217,6 +237,7 @@ def alias_updates(spark: SparkSession, accounts_source: str, inquiries_source: s
     from claimflow.plans.identity import alias_groups, alias_links, contacts
 
     history = f"{target}/_history"
+    snapshots, one_at_a_time = Snapshots(f"{target}/snapshots"), threading.Lock()
 
     def refresh(batch: DataFrame, batch_id: int, kind: str) -> None:
         # Overwriting the batch's own folder makes a replayed micro-batch idempotent.
@@ -224,12 +245,12 @@ def alias_updates(spark: SparkSession, accounts_source: str, inquiries_source: s
         acc_path, inq_path = f"{history}/accounts", f"{history}/inquiries"
         if not (path_exists(spark, acc_path) and path_exists(spark, inq_path)):
             return
-        acc = spark.read.schema(accounts_schema).parquet(acc_path)
-        inq = spark.read.schema(inquiries_schema).parquet(inq_path)
-        c = contacts(acc, inq)
-        groups = alias_groups(c, alias_links(c))
-        stamp = int(dt.datetime.now(dt.timezone.utc).timestamp() * 1000)
-        groups.write.mode("overwrite").parquet(f"{target}/snapshots/batch_id={stamp}")
+        # Both streams refresh the same table. In turn, each later snapshot is made from later input.
+        with one_at_a_time:
+            acc = spark.read.schema(accounts_schema).parquet(acc_path)
+            inq = spark.read.schema(inquiries_schema).parquet(inq_path)
+            c = contacts(acc, inq)
+            snapshots.add(alias_groups(c, alias_links(c)), int(dt.datetime.now(dt.timezone.utc).timestamp() * 1000))
 
     started = []
     for kind, source, schema in (("accounts", accounts_source, accounts_schema),

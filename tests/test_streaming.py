@@ -43,3 +43,11 @@ def test_cohort_stream_equals_batch(spark, small_dir, scratch):
     got = spark.read.parquet(f"{scratch}/out")
     want = cohort.cohort_pairs(med, rx, ndc, dx)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_only_the_newest_snapshots_of_a_run_are_kept(spark, scratch):
+    snapshots = sj.Snapshots(f"{scratch}/out")
+    for number in (8, 9, 10, 11, 12):
+        snapshots.add(spark.range(number), number)
+    assert sj.read_snapshot(spark, f"{scratch}/out").count() == 12
+    assert len(sj.complete_folders(spark, f"{scratch}/out", "batch_id=")) == sj.KEPT_SNAPSHOTS
