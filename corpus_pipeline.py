@@ -29,8 +29,11 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the lines that ten or more of them share."""
-    return drop_shared_lines(docs)
+    """Documents without the lines that ten or more of them share, but for each line's first occurrence.
+
+    So one copy of a text that is found often keeps its lines.
+    """
+    return drop_shared_lines(docs, keep_first=True)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -247,3 +247,11 @@ def test_pipeline_keeps_clean_documents(spark, small_dir):
     assert 0.6 * docs.count() < result.count() < docs.count()
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs.limit(0), small_dir).columns == docs.columns
+
+
+def test_pipeline_keeps_one_copy_of_a_frequent_text(spark, small_dir):
+    text = "\n".join(f"Line {n} of a text that many documents repeat word for word" for n in range(8))
+    docs = spark.createDataFrame([(n, text) for n in range(12)], "doc_id long, text string")
+    for stage in (corpus_pipeline.drop_common_lines, corpus_pipeline.drop_near_duplicates):
+        docs = stage(spark, docs, small_dir)
+    assert [row.text for row in docs.collect() if row.text.strip()] == [text]
