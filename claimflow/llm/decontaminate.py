@@ -2,8 +2,9 @@
 
 Texts become templates: numbers, units and names turn into typed placeholders.
 Windows of template words are hash-joined with those of the benchmark. For each
-document and question the matched windows must name the same replacement for the
-same value everywhere; otherwise they are a chance match of templates.
+document and question, windows that replace a value otherwise than most others do
+are left out as chance matches of templates. Windows without changed values always
+count, and different values may get the same replacement.
 
 A question counts as leaked when a run of ``MIN_RUN_WORDS`` of its words, or half
 of its windows, is found. Questions of fewer words than a window are too short to
@@ -15,6 +16,7 @@ whatever their names. Without a benchmark nothing is contaminated.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -104,6 +106,35 @@ def template_windows(texts: DataFrame, known: Broadcast | None = None) -> DataFr
     return texts.mapInArrow(find, ROWS)
 
 
+def agreeing_windows(hits: list[dict]) -> set[int]:
+    """Positions of the windows whose values are unchanged or replaced as in most windows of the place.
+
+    ``hits`` has position, asked and given values of each window.
+    """
+    votes = Counter(pair for hit in hits for pair in zip(hit["asked"], hit["given"]))
+    chosen: dict[str, str] = {}
+    for asked, given in sorted(votes, key=lambda pair: (-votes[pair], pair[0] != pair[1], pair)):
+        chosen.setdefault(asked, given)
+    return {hit["item_pos"] for hit in hits
+            if hit["asked"] == hit["given"] or all(chosen[a] == g for a, g in zip(hit["asked"], hit["given"]))}
+
+
+def count_places(places: DataFrame) -> DataFrame:
+    """The agreeing windows of each place, and whether any value was changed there."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            positions, changed = [], []
+            for hits in batch.column("hits").to_pylist():
+                positions.append(sorted(agreeing_windows(hits)))
+                changed.append(any(hit["asked"] != hit["given"] for hit in hits))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc"), batch.column("item_key"), pa.array(positions, pa.list_(pa.int64())), pa.array(changed, pa.bool_())],
+                names=["doc", "item_key", "positions", "changed"])
+
+    return places.mapInArrow(count, "doc long, item_key long, positions array<long>, changed boolean")
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Leaked questions: doc_key, doc_id, item_id, matched windows, their share, and whether values were changed."""
     spark = docs.sparkSession
@@ -122,15 +153,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = template_windows(texts, known).join(windows, "key")
     # One row per place where a question may lie: at most as many rows as the question has windows.
     places = found.groupBy("doc", "item_key", (F.col("pos") - F.col("item_pos")).alias("shift")).agg(
-        F.collect_set("item_pos").alias("positions"),
-        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip(F.col("item_slots").alias("asked"), F.col("slots").alias("given"))))).alias("pairs"))
-    pair_count = F.size("pairs")
-    consistent = (F.size(F.array_distinct("pairs.asked")) == pair_count) & (F.size(F.array_distinct("pairs.given")) == pair_count)
-    changed = F.exists("pairs", lambda p: p["asked"] != p["given"])
+        F.collect_set(F.struct("item_pos", F.col("item_slots").alias("asked"), F.col("slots").alias("given"))).alias("hits"))
     leaks = (
-        places.where(consistent).groupBy("doc", "item_key")
+        count_places(places).groupBy("doc", "item_key")
         .agg(F.size(F.array_distinct(F.flatten(F.collect_list("positions")))).alias("matched"),
-             F.max(F.size("positions")).alias("longest"), F.max(changed).alias("changed_values"))
+             F.max(F.size("positions")).alias("longest"), F.max("changed").alias("changed_values"))
         .join(sizes, "item_key")
         .where((F.col("longest") >= MIN_RUN_WORDS - WINDOW_WORDS + 1) | (F.col("matched") >= MIN_SHARE * F.col("windows")))
         .join(items.select(F.col("doc_key").alias("item_key"), "item_id"), "item_key")

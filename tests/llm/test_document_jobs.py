@@ -174,13 +174,23 @@ def test_leaked_and_reworded_questions_are_found(spark, empty):
              "An unrelated text about trains and rivers in the old days of the second century", None, "", "too short"]
     docs = spark.createDataFrame([(n, t, "x", None) for n, t in enumerate(texts)], SCHEMA)
     found = {(r.doc_id, r.item_id): r.changed_values for r in decontaminate.contaminated(docs, benchmark).collect()}
-    assert found == {(0, 1): False, (1, 1): True}
+    assert found == {(0, 1): False, (1, 1): True, (2, 2): True}
     kept = decontaminate.drop_contaminated(docs, benchmark)
-    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {2, 3, 4, 5, 6}
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {3, 4, 5, 6}
     assert decontaminate.contaminated(empty, benchmark).count() == 0
     assert decontaminate.contaminated(docs, benchmark.where("item_id > 5")).count() == 0
 
 
+def test_numbers_may_become_equal_or_different(spark):
+    # Made-up questions; their reworded copies have coinciding or parted numbers.
+    questions = ["Maria has 5 apples in the first basket and then she puts 7 more apples into it before lunch",
+                 "There are 6 boats on the lake when the sun comes up and after a long windy morning 6 people walk home"]
+    copies = [questions[0].replace("5", "4").replace("7", "4"), questions[1].replace("6 boats", "8 boats").replace("6 people", "9 people")]
+    benchmark = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.contaminated(docs, benchmark).collect()} == {(0, 0), (1, 1)}
+
+
 def test_quality_measures_equal_brute_force(docs, empty):
     found = by_id(quality.score_quality(docs))
     for n, text in enumerate(made_up_texts()):
