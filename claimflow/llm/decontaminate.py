@@ -48,28 +48,38 @@ def template(text: str) -> tuple[list[str], list[str | None]]:
     """The text's words with typed placeholders, and the value behind each placeholder.
 
     A unit is a unit word right after a number. A name is a capitalised word that does not begin a
-    sentence, in a text that is not all capitals.
+    sentence, in a sentence or line that is not all capitals.
     """
     words: list[str] = []
     values: list[str | None] = []
-    shouting, opening = text.isupper(), True
+    opening, begin, names = True, 0, []
+
+    def close(end: int) -> None:
+        if names and text[begin:end].isupper():
+            for at in names:
+                words[at], values[at] = values[at], None
+        names.clear()
+
     for piece in PIECE.finditer(text):
         value = piece[0]
         if piece.lastgroup == "stop":
-            opening = True
+            close(piece.start())
+            opening, begin = True, piece.end()
             continue
         lower = value.lower()
         if piece.lastgroup == "number":
             kind = NUMBER
         elif lower in UNITS and words and words[-1] == NUMBER:
             kind = UNIT
-        elif value[0].isupper() and not opening and not shouting:
+        elif value[0].isupper() and not opening:
             kind = NAME
+            names.append(len(words))
         else:
             kind = None
         words.append(kind or lower)
         values.append(lower if kind else None)
         opening = False
+    close(len(text))
     return words, values
 
 

@@ -265,3 +265,12 @@ def test_pipeline_keeps_one_copy_of_a_frequent_text(spark, small_dir):
     for stage in (corpus_pipeline.drop_common_lines, corpus_pipeline.drop_near_duplicates):
         docs = stage(spark, docs, small_dir)
     assert [row.text for row in docs.collect() if row.text.strip()] == [text]
+
+
+def test_questions_in_capitals_are_found_beside_other_text(spark):
+    # A made-up question; one copy has another number.
+    question = "A farmer keeps 12 hens in the yard and each of them lays two eggs on every day of the week"
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    texts = [f"Some lower-case words.\n{question.upper()}\nand more", f"Read this:\n{question.replace('12', '15').upper()}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.changed_values for r in decontaminate.contaminated(docs, benchmark).collect()} == {0: False, 1: True}
