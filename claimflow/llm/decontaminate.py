@@ -1,7 +1,8 @@
 """Find documents that contain benchmark questions, also with other numbers or names.
 
 Texts become templates: numbers, units and names turn into typed placeholders.
-Windows of template words are hash-joined with those of the benchmark. For each
+Windows of template words are hash-joined with those of the benchmark, and so are
+windows of the words as written, whatever their capitals. For each
 document and question, windows that replace a value otherwise than most others do
 are left out as chance matches of templates. Windows without changed values always
 count, and different values may get the same replacement.
@@ -34,7 +35,9 @@ MIN_SHARE = 0.5
 FILTER_BUCKETS = 1 << 22
 # Templates are lists of Python strings, so fewer texts are held at a time.
 BATCH_BYTES = 1 << 20
-NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
+# Kinds of words; all but plain ones have a placeholder.
+PLAIN, NUMBER, UNIT, NAME = range(4)
+PLACEHOLDERS = hash_strings(pa.array(["", "<number>", "<unit>", "<name>"]))
 UNITS = frozenset(
     "mm cm m km in ft yd mi inch inches foot feet yard yards mile miles meter meters metre metres g kg mg lb lbs oz "
     "gram grams kilogram kilograms pound pounds ounce ounces ton tons l ml liter liters litre litres gallon gallons "
@@ -44,20 +47,20 @@ PIECE = regex.compile(r"(?P<number>\p{N}+(?:[.,:/]\p{N}+)*)|(?P<word>[\p{L}\p{M}
 ROWS = "key long, doc long, pos long, slots array<string>"
 
 
-def template(text: str) -> tuple[list[str], list[str | None]]:
-    """The text's words with typed placeholders, and the value behind each placeholder.
+def template(text: str) -> tuple[list[str], list[int]]:
+    """The text's words in lower case, and their kinds.
 
     A unit is a unit word right after a number. A name is a capitalised word that does not begin a
     sentence, in a sentence or line that is not all capitals.
     """
     words: list[str] = []
-    values: list[str | None] = []
+    kinds: list[int] = []
     opening, begin, names = True, 0, []
 
     def close(end: int) -> None:
         if names and text[begin:end].isupper():
             for at in names:
-                words[at], values[at] = values[at], None
+                kinds[at] = PLAIN
         names.clear()
 
     for piece in PIECE.finditer(text):
@@ -69,25 +72,27 @@ def template(text: str) -> tuple[list[str], list[str | None]]:
         lower = value.lower()
         if piece.lastgroup == "number":
             kind = NUMBER
-        elif lower in UNITS and words and words[-1] == NUMBER:
+        elif lower in UNITS and kinds and kinds[-1] == NUMBER:
             kind = UNIT
         elif value[0].isupper() and not opening:
             kind = NAME
             names.append(len(words))
         else:
-            kind = None
-        words.append(kind or lower)
-        values.append(lower if kind else None)
+            kind = PLAIN
+        words.append(lower)
+        kinds.append(kind)
         opening = False
     close(len(text))
-    return words, values
+    return words, kinds
 
 
 def template_windows(texts: DataFrame, known: Broadcast | None = None) -> DataFrame:
-    """Windows of template words of ``doc_key, text``: their hash, document, position and slot values.
+    """Windows of the words of ``doc_key, text``: their hash, document, position and slot values.
 
-    ``known`` is a bit map of hash buckets; windows outside it are left out. Windows of which more than
-    half is placeholders say too little and are left out too.
+    Each window is given as written, without slots; with placeholders for all values; and with
+    placeholders for all but names, which capitals do not always tell. Where more than half of a window
+    would be placeholders they say too little, so such a window only matches equal values.
+    ``known`` is a bit map of hash buckets; windows outside it are left out.
     """
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,23 +100,29 @@ def template_windows(texts: DataFrame, known: Broadcast | None = None) -> DataFr
         for batch in small_batches(batches, max_bytes=BATCH_BYTES):
             templates = [template(t) for t in batch.column("text").to_pylist()]
             lengths = np.array([len(w) for w, _ in templates])
-            flat = pa.array([w for words, _ in templates for w in words], pa.string()).dictionary_encode()
-            values = [v for _, own in templates for v in own]
-            slot = np.concatenate([[0], np.cumsum([v is not None for v in values])]).astype(np.int64)
-            hashes = window_hashes(hash_strings(flat.dictionary)[flat.indices.to_numpy(zero_copy_only=False)], WINDOW_WORDS)
+            words = [w for own, _ in templates for w in own]
+            kinds = np.array([k for _, own in templates for k in own], np.int64)
+            flat = pa.array(words, pa.string()).dictionary_encode()
+            written = hash_strings(flat.dictionary)[flat.indices.to_numpy(zero_copy_only=False)]
             doc = np.repeat(np.arange(len(lengths)), lengths)
             begin = np.cumsum(lengths) - lengths
             at = np.arange(len(doc))
-            fits = at + WINDOW_WORDS <= (begin + lengths)[doc]
-            if bits is not None:
-                fits &= bits[(hashes % np.uint64(FILTER_BUCKETS)).astype(np.int64)] > 0
-            at = at[fits]
-            at = at[2 * (slot[at + WINDOW_WORDS] - slot[at]) <= WINDOW_WORDS]
+            fits = at[at + WINDOW_WORDS <= (begin + lengths)[doc]]
             keys = batch.column("doc_key").to_numpy()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[at].view(np.int64)), pa.array(keys[doc[at]]), pa.array(at - begin[doc[at]]),
-                 pa.array([[v for v in values[i : i + WINDOW_WORDS] if v is not None] for i in at.tolist()], pa.list_(pa.string()))],
-                names=["key", "doc", "pos", "slots"])
+            # A window with no more slots than the last time has been given already.
+            last = np.full(len(fits), -1)
+            for hidden in (kinds < PLAIN, (kinds == NUMBER) | (kinds == UNIT), kinds != PLAIN):
+                before = np.concatenate([[0], np.cumsum(hidden)])
+                slots = before[fits + WINDOW_WORDS] - before[fits]
+                hashes = window_hashes(np.where(hidden, PLACEHOLDERS[kinds], written), WINDOW_WORDS)
+                chosen = (slots > last) & (2 * slots <= WINDOW_WORDS)
+                if bits is not None:
+                    chosen &= bits[(hashes[fits] % np.uint64(FILTER_BUCKETS)).astype(np.int64)] > 0
+                at, last = fits[chosen], slots
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes[at].view(np.int64)), pa.array(keys[doc[at]]), pa.array(at - begin[doc[at]]),
+                     pa.array([[words[j] for j in range(i, i + WINDOW_WORDS) if hidden[j]] for i in at.tolist()], pa.list_(pa.string()))],
+                    names=["key", "doc", "pos", "slots"])
 
     return texts.mapInArrow(find, ROWS)
 
@@ -158,7 +169,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     known = spark.sparkContext.broadcast(np.packbits(buckets))
 
     windows = asked.select("key", F.col("doc").alias("item_key"), F.col("pos").alias("item_pos"), F.col("slots").alias("item_slots"))
-    sizes = asked.groupBy(F.col("doc").alias("item_key")).agg(F.count("*").alias("windows"))
+    sizes = asked.groupBy(F.col("doc").alias("item_key")).agg(F.count_distinct("pos").alias("windows"))
     texts = keyed_texts(docs)
     found = template_windows(texts, known).join(windows, "key")
     # One row per place where a question may lie: at most as many rows as the question has windows.

@@ -274,3 +274,14 @@ def test_questions_in_capitals_are_found_beside_other_text(spark):
     texts = [f"Some lower-case words.\n{question.upper()}\nand more", f"Read this:\n{question.replace('12', '15').upper()}"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {r.doc_id: r.changed_values for r in decontaminate.contaminated(docs, benchmark).collect()} == {0: False, 1: True}
+
+
+def test_questions_full_of_names_or_numbers_are_found(spark):
+    # Made-up questions and documents; the last document has other values in the same places.
+    questions = ["Which Of These Famous Old Rivers Flows Through The Largest Number Of Countries In Europe",
+                 "Add 12 34 56 78 90 11 and 13 17 19 23 29 31 then 5 7", "Anna Berg Carl Dahl Emma Falk Gustav Holm Ida Jonsson Karl Lind"]
+    benchmark = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    texts = [f"So: {q} and so on" for q in questions] + ["Add 21 43 65 87 99 10 and 14 18 20 24 30 32 then 6 8"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.item_id, r.changed_values) for r in decontaminate.contaminated(docs, benchmark).collect()}
+    assert found == {(0, 0, False), (1, 1, False), (2, 2, False)}
