@@ -1,13 +1,13 @@
 """Score documents by how much better a target language model predicts them than a background model.
 
-Both models are interpolated word bigram models over one vocabulary with the same
+Both models are interpolated word bigram models over all words with the same
 smoothing, so that their losses differ only by what the corpora say. A document's
 score is the mean difference of the two losses per word: the lower, the more it
 reads like the target corpus.
 
-A bigram model backs off to word frequencies, which fit in every task. Only
-bigrams seen at least ``MIN_BIGRAMS`` times have a gain of their own; their table
-grows with the corpus and is joined with the documents' bigrams, never collected.
+Words and bigrams are counted by 64-bit hashes in tables that grow with the corpus
+and are joined, never collected. Only the most frequent bigrams are also sent to
+every task, which spares the join most rows; the scores are the same without that.
 
 Null and empty texts have no words and a null score. Rows with equal id and text
 give one result. Rows with a null id are scored by themselves. Extra columns are
@@ -23,155 +23,106 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.llm.text_batches import hash_strings, keyed_texts, small_batches, split_words
+from claimflow.llm.text_batches import hash_strings, keyed_texts, mix, small_batches, split_words
 from claimflow.session import materialize
 
-# The most frequent words have codes from 2 on; 1 is any other word, 0 the start of a document.
-VOCABULARY = 1 << 16
-START, OTHER, FIRST_WORD = 0, 1, 2
-CODES = VOCABULARY + FIRST_WORD
-# History code of the rows that count single words.
-ANY = CODES
-MIN_BIGRAMS = 5
+# Stands for the word before a document's first.
+START = np.uint64(0)
 SMOOTHING = 100.0
-FILTER_BUCKETS = 1 << 23
+# A bigram is frequent if it makes up more than one in so many, so there are never more of them.
+FREQUENT = 1 << 18
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            words = split_words(batch.column("text"))
-            counts = np.bincount(words.codes, minlength=len(words.distinct))
-            yield pa.RecordBatch.from_arrays([pa.array(hash_strings(words.distinct).view(np.int64)), pa.array(counts)],
-                                             names=["word", "n"])
-
-    return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def learn_vocabulary(texts: DataFrame) -> np.ndarray:
-    """Sorted hashes of the most frequent words, ``VOCABULARY`` at most."""
-    top = word_counts(texts).orderBy(F.desc("n"), "word").limit(VOCABULARY).select("word").toArrow()
-    return np.sort(top["word"].to_numpy())
-
-
-def encode(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's document, its code and the code before it."""
+def bigrams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's document, the hash of the word before it and its own."""
     words = split_words(texts)
-    hashes = hash_strings(words.distinct).view(np.int64)
-    codes = np.full(len(hashes), OTHER, np.int64)
-    if len(vocabulary):
-        at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
-        codes = np.where(vocabulary[at] == hashes, at + FIRST_WORD, OTHER)
-    word = codes[words.codes]
+    word = hash_strings(words.distinct)[words.codes]
     before = np.concatenate([[START], word[:-1]])[: len(word)]
-    begins = words.offsets[:-1][np.diff(words.offsets) > 0]
-    before[begins] = START
-    return words.doc_of_word, word, before
+    before[words.offsets[:-1][np.diff(words.offsets) > 0]] = START
+    return words.doc_of_word, before, word
+
 
+def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """A key of each bigram that is never negative."""
+    return (mix(mix(before) * np.uint64(3) + word) >> np.uint64(1)).view(np.int64)
 
-def ngram_counts(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """Counts of words and bigrams in all documents (``n``) and in the target ones (``t``), by packed codes.
+
+def bigram_counts(docs: DataFrame) -> DataFrame:
+    """Counts of all bigrams in all documents (``n``) and in the target ones (``t``): before, word, n, t.
 
     ``docs`` has columns text and in_target.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            doc, word, before = encode(batch.column("text"), shared.value)
+            doc, before, word = bigrams_of(batch.column("text"))
             target = batch.column("in_target").to_numpy(zero_copy_only=False)[doc]
-            pairs, inverse = np.unique(before * CODES + word, return_inverse=True)
-            singles = np.bincount(word, minlength=1), np.bincount(word[target], minlength=word.max(initial=0) + 1)
-            used = np.flatnonzero(singles[0])
+            _, first, inverse = np.unique(pair_keys(before, word), return_index=True, return_inverse=True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([pairs, ANY * CODES + used])),
-                 pa.array(np.concatenate([np.bincount(inverse, minlength=len(pairs)), singles[0][used]])),
-                 pa.array(np.concatenate([np.bincount(inverse[target], minlength=len(pairs)), singles[1][used]]))],
-                names=["pair", "n", "t"])
+                [pa.array(before[first].view(np.int64)), pa.array(word[first].view(np.int64)),
+                 pa.array(np.bincount(inverse, minlength=len(first))), pa.array(np.bincount(inverse[target], minlength=len(first)))],
+                names=["before", "word", "n", "t"])
 
-    return docs.select("text", "in_target").mapInArrow(count, "pair long, n long, t long").groupBy("pair").agg(
+    return docs.select("text", "in_target").mapInArrow(count, "before long, word long, n long, t long").groupBy("before", "word").agg(
         F.sum("n").alias("n"), F.sum("t").alias("t"))
 
 
-def word_model(counts: DataFrame) -> np.ndarray:
-    """Log-probabilities of single words: row 0 in the background, row 1 in the target corpus."""
-    singles = counts.where(F.col("pair") >= ANY * CODES).toArrow()  # one row per code of the vocabulary at most
-    model = np.zeros((2, CODES))
-    for row, column in enumerate(("n", "t")):
-        model[row, singles["pair"].to_numpy() - ANY * CODES] = singles[column].to_numpy()
-    return np.log((model + 1) / (model.sum(axis=1, keepdims=True) + CODES))
+def loss_differences(counts: DataFrame) -> DataFrame:
+    """For every bigram, the target model's loss less that of the background model: pair, n, loss."""
+    # Every word ends one bigram, so the bigrams also count the words.
+    words = materialize(counts.groupBy("word").agg(F.sum("n").alias("word_n"), F.sum("t").alias("word_t")), "word-counts")
+    histories = counts.groupBy("before").agg(F.sum("n").alias("before_n"), F.sum("t").alias("before_t"))
+    size, *totals = words.agg(F.count("*"), F.sum("word_n"), F.sum("word_t")).first()
 
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = {name: batch.column(name).to_numpy() for name in batch.schema.names}
+            logs = []
+            for total, seen in zip(totals, ("n", "t")):
+                alone = (column[f"word_{seen}"] + 1) / (total + size)
+                logs.append(np.log((column[seen] + SMOOTHING * alone) / (column[f"before_{seen}"] + SMOOTHING)))
+            pair = pair_keys(column["before"].view(np.uint64), column["word"].view(np.uint64))
+            yield pa.RecordBatch.from_arrays([pa.array(pair), batch.column("n"), pa.array(logs[0] - logs[1])], names=["pair", "n", "loss"])
 
-def history_totals(counts: DataFrame) -> np.ndarray:
-    """How often each code is followed by a kept bigram, in both corpora."""
-    sums = counts.where(F.col("pair") < ANY * CODES).groupBy(F.floor(F.col("pair") / CODES).alias("before")).agg(
-        F.sum("n").alias("n"), F.sum("t").alias("t")).toArrow()
-    totals = np.zeros((2, CODES))
-    for row, column in enumerate(("n", "t")):
-        totals[row, sums["before"].to_numpy()] = sums[column].to_numpy()
-    return totals
+    return counts.join(words, "word").join(histories, "before").mapInArrow(compare, "pair long, n long, loss double")
 
 
 def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     """Score ``docs`` against those whose ``doc_id`` is in ``target_ids``: doc_id, n_words, score."""
     texts = keyed_texts(docs)
-    vocabulary = learn_vocabulary(texts)
     marked = texts.join(target_ids.select("doc_id").distinct().withColumn("in_target", F.lit(True)), "doc_id", "left").select(
         "text", F.coalesce("in_target", F.lit(False)).alias("in_target"))
-    counts = materialize(
-        ngram_counts(marked, vocabulary).where((F.col("n") >= MIN_BIGRAMS) | (F.col("pair") >= ANY * CODES)), "ngram-counts")
-    words, totals = word_model(counts), history_totals(counts)
-    bigrams = counts.where(F.col("pair") < ANY * CODES)
-    # A bit map of fixed size spares the join most bigrams that have no gain.
-    kept = np.zeros(FILTER_BUCKETS, bool)
-    kept[bigrams.select((F.col("pair") % FILTER_BUCKETS).cast("int").alias("bucket")).distinct().toArrow()["bucket"].to_numpy()] = True
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, words, totals, np.packbits(kept)))
+    losses = materialize(loss_differences(materialize(bigram_counts(marked), "bigram-counts")), "bigram-losses")
+    total = losses.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    is_frequent = F.col("n") > total / FREQUENT
+    frequent = losses.where(is_frequent).select("pair", "loss").toArrow().sort_by("pair")
+    shared = docs.sparkSession.sparkContext.broadcast((frequent["pair"].to_numpy(), frequent["loss"].to_numpy()))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, words, totals, packed = shared.value
-        bits = np.unpackbits(packed)
-        # What a bigram without a gain of its own adds: loss of the target model less that of the background.
-        backoff = np.log(SMOOTHING / (totals + SMOOTHING))
-        by_word, by_history = words[0] - words[1], backoff[0] - backoff[1]
+        known, loss = shared.value
         for batch in small_batches(batches):
-            doc, word, before = encode(batch.column("text"), vocabulary)
-            size = batch.num_rows
-            keys = batch.column("doc_key").to_numpy()
-            sums = np.bincount(doc, by_word[word] + by_history[before], minlength=size)
-            pair = before * CODES + word
-            chosen = bits[pair % FILTER_BUCKETS] > 0
-            own, n = np.unique(doc[chosen] * (CODES * CODES) + pair[chosen], return_counts=True)
-            own_doc, own_pair = np.divmod(own, CODES * CODES)
+            doc, before, word = bigrams_of(batch.column("text"))
+            size, keys, pair = batch.num_rows, batch.column("doc_key").to_numpy(), pair_keys(before, word)
+            at = np.searchsorted(known, pair)
+            here = np.zeros(len(pair), bool)
+            inside = at < len(known)
+            here[inside] = known[at[inside]] == pair[inside]
+            sums = np.bincount(doc[here], loss[at[here]], minlength=size)
             # A document's own row has a negative key, so it meets no bigram and rows spread evenly.
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([own_pair, -1 - np.abs(keys >> 1)])), pa.array(np.concatenate([keys[own_doc], keys])),
-                 pa.array(np.concatenate([n, np.bincount(doc, minlength=size)])),
-                 pa.array(np.concatenate([np.zeros(len(own)), sums])),
-                 pa.concat_arrays([pa.nulls(len(own), pa.int64()), batch.column("doc_id")])],
+                [pa.array(np.concatenate([pair[~here], -1 - np.abs(keys >> 1)])), pa.array(np.concatenate([keys[doc[~here]], keys])),
+                 pa.array(np.concatenate([np.zeros(np.count_nonzero(~here), np.int64), np.bincount(doc, minlength=size)])),
+                 pa.array(np.concatenate([np.zeros(np.count_nonzero(~here)), sums])),
+                 pa.concat_arrays([pa.nulls(np.count_nonzero(~here), pa.int64()), batch.column("doc_id")])],
                 names=["pair", "doc_key", "n", "base", "doc_id"])
 
     rows = texts.mapInArrow(score, "pair long, doc_key long, n long, base double, doc_id long")
-    gain = F.coalesce(F.when(F.col("pair") >= 0, F.col("n") * F.col("gain")), F.lit(0.0))
-    summed = rows.join(bigram_gains(bigrams, words), "pair", "left").groupBy("doc_key").agg(
-        F.max("doc_id").alias("doc_id"), F.sum(F.when(F.col("pair") < 0, F.col("n"))).alias("n_words"),
-        F.sum(F.col("base") + gain).alias("total"))
+    summed = rows.join(losses.where(~is_frequent).select("pair", "loss"), "pair", "left").groupBy("doc_key").agg(
+        F.max("doc_id").alias("doc_id"), F.sum("n").alias("n_words"),
+        F.sum(F.col("base") + F.coalesce("loss", F.lit(0.0))).alias("total"))
     return summed.select("doc_id", "n_words", F.try_divide("total", "n_words").alias("score"))
 
 
-def bigram_gains(bigrams: DataFrame, words: np.ndarray) -> DataFrame:
-    """What each kept bigram adds to the difference of losses beyond its back-off."""
-    shared = bigrams.sparkSession.sparkContext.broadcast(words)
-
-    def gain(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pair = batch.column("pair").to_numpy()
-            n, t = (np.log1p(batch.column(c).to_numpy() / (SMOOTHING * np.exp(shared.value[row][pair % CODES])))
-                    for row, c in enumerate(("n", "t")))
-            yield pa.RecordBatch.from_arrays([batch.column("pair"), pa.array(n - t)], names=["pair", "gain"])
-
-    return bigrams.mapInArrow(gain, "pair long, gain double")
-
-
 def run_cross_entropy_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score all documents against those labelled as good."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")

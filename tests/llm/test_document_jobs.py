@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -285,3 +286,30 @@ def test_questions_full_of_names_or_numbers_are_found(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {(r.doc_id, r.item_id, r.changed_values) for r in decontaminate.contaminated(docs, benchmark).collect()}
     assert found == {(0, 0, False), (1, 1, False), (2, 2, False)}
+
+
+@pytest.mark.parametrize("frequent", [1, 40, 1 << 18])
+def test_scores_equal_brute_force_with_every_word(monkeypatch, spark, frequent):
+    monkeypatch.setattr(lm_score, "FREQUENT", frequent)
+    rng = random.Random(2)
+    # Most words are rare: a few common ones, and many that stand in one or two texts.
+    texts = [" ".join(rng.choice(["the", "of", f"r{rng.randrange(900)}"]) for _ in range(60)) for _ in range(20)]
+    target = {0, 3, 4, 9}
+    pairs, words, before = ([Counter(), Counter()] for _ in range(3))
+    for n, text in enumerate(texts):
+        own = text.split()
+        for corpus in (0, 1) if n in target else (0,):
+            pairs[corpus].update(zip([None, *own], own))
+            words[corpus].update(own)
+            before[corpus].update([None, *own[:-1]])
+
+    def loss(corpus: int, first: str | None, word: str) -> float:
+        alone = (words[corpus][word] + 1) / (words[corpus].total() + len(words[0]))
+        return -np.log((pairs[corpus][first, word] + lm_score.SMOOTHING * alone) / (before[corpus][first] + lm_score.SMOOTHING))
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(lm_score.cross_entropy_difference(docs, docs.where(F.col("doc_id").isin(*target))))
+    for n, text in enumerate(texts):
+        own = text.split()
+        assert found[n].score == pytest.approx(np.mean([loss(1, a, b) - loss(0, a, b) for a, b in zip([None, *own], own)])), n
+        assert found[n].n_words == len(own)
