@@ -1,10 +1,14 @@
 """Find licence notices in documents by comparing their lines with templates.
 
-Lines, paragraphs and whole texts are normalised to lower-case words and compared
-with licence templates by the Dice coefficient over word bigrams. Two texts can
+Lines, paragraphs, their sentences and whole texts are normalised to lower-case words
+and compared with licence templates by the Dice coefficient over word bigrams. Two texts can
 only reach the threshold if their numbers of bigrams are close, so these bounds
 rule out many lines before any bigram is built. So does a search for words that no
-sufficiently similar text can lack.
+sufficiently similar text can lack. A notice is given once for every unit that is
+close enough, such as a sentence and the line it stands on.
+
+The folder ``license_texts`` holds full licence texts. Where only some texts of a
+family of nearly equal ones are at hand, full copies are told by their titles.
 
 Everything runs as native column expressions in one pass without a shuffle. Null
 and empty texts have no notices. Repeated rows give repeated results. Extra
@@ -15,17 +19,37 @@ from __future__ import annotations
 
 import math
 import re
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MIN_DICE = 0.8
+SENTENCE_END = r"(?<=[.!?])(?<!\bv\.)\s+"
+
+
+def gnu_header(work: str, license_name: str, version: str) -> list[str]:
+    """The usual file headers of the GNU licences, for later versions too and for one version only."""
+    start = f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {license_name}"
+    return [f"{start} as published by the Free Software Foundation, either version {version} of the License, or (at your option) "
+            "any later version.",
+            f"{start} as published by the Free Software Foundation, version {version} of the License.",
+            f"{start} version {version} as published by the Free Software Foundation."]
+
+
+def creative_commons(short: str, name: str) -> list[str]:
+    return [f"Licensed under CC {short} 4.0.",
+            f"This work is licensed under a Creative Commons {name} 4.0 International License.",
+            f"Creative Commons {name} 4.0 International Public License"]
+
 
 # Licence identifiers and wordings by which works are put under them.
 TEMPLATES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+        "compliance with the License.",
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
         "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ],
     "MIT": [
@@ -43,25 +67,40 @@ TEMPLATES = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
+    "GPL-2.0": [
+        "This work is licensed under the GNU General Public License, version 2.",
+        *gnu_header("program", "General Public License", "2"),
+    ],
     "GPL-3.0": [
         "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
+        "GNU General Public License Version 3, 29 June 2007",
+        *gnu_header("program", "General Public License", "3"),
+    ],
+    "LGPL-2.1": [
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        *gnu_header("library", "Lesser General Public License", "2.1"),
+    ],
+    "LGPL-3.0": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        *gnu_header("library", "Lesser General Public License", "3"),
+    ],
+    "AGPL-3.0": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "GNU Affero General Public License Version 3, 19 November 2007",
+        *gnu_header("program", "Affero General Public License", "3"),
     ],
-    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
-    "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3."],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
         "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
     ],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC-BY-NC-SA-4.0": ["Licensed under CC BY-NC-SA 4.0."],
+    "CC-BY-4.0": creative_commons("BY", "Attribution"),
+    "CC-BY-SA-4.0": creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "CC-BY-NC-4.0": creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-NC-SA-4.0": creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     "CC0-1.0": ["Released into the public domain under CC0 1.0."],
 }
+for text_file in files(__package__).joinpath("license_texts").iterdir():
+    TEMPLATES[text_file.name.removesuffix(".txt")].append(text_file.read_text(encoding="utf-8"))
 
 
 def normal_words(text: str) -> list[str]:
@@ -112,6 +151,14 @@ def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
         F.length("notice") >= 2 * int(least))
     telling = "|".join(sorted({w for _, grams in known for w in telling_words(grams, min_dice)}))
     found = found.where(F.lower("notice").rlike(f"(?<![a-z0-9])(?:{telling})(?![a-z0-9])"))
+    # A sentence has a telling word only if its line or paragraph has one. Sentences within a line come from
+    # the line, those that run over line ends from the paragraph, none from the whole text.
+    sentences = F.split("notice", SENTENCE_END)
+    wrapped = F.contains("notice", F.lit("\n"))
+    several = ~F.contains("notice", F.lit("\n\n")) & (F.size(sentences) > 1)
+    parts = F.when(several, F.filter(sentences, lambda s: ~wrapped | F.contains(s, F.lit("\n")))).otherwise(
+        F.array().cast("array<string>"))
+    found = found.select("doc_id", F.explode(F.concat(F.array("notice"), parts)).alias("notice"))
     words = F.filter(F.split(F.lower("notice"), "[^a-z0-9]+"), lambda w: w != "")
     counted = found.select("doc_id", "notice", words.alias("words"))
     pairs = F.array_distinct(F.zip_with(F.expr("slice(words, 1, greatest(size(words) - 1, 0))"),
@@ -120,7 +167,7 @@ def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
 
     def closeness(grams: list[str]) -> Column:
         low, high = size_bounds(len(grams), min_dice)
-        shared = F.size(F.array_intersect("pairs", F.array(*map(F.lit, grams))))
+        shared = F.size(F.array_intersect("pairs", F.split(F.lit("\n".join(grams)), "\n")))
         return F.when(F.size("pairs").between(low, high), 2.0 * shared / (F.size("pairs") + len(grams))).otherwise(0.0)
 
     best = F.array_max(F.array(*(F.struct(closeness(grams).alias("dice"), F.lit(name).alias("license")) for name, grams in known)))

@@ -313,3 +313,23 @@ def test_scores_equal_brute_force_with_every_word(monkeypatch, spark, frequent):
         own = text.split()
         assert found[n].score == pytest.approx(np.mean([loss(1, a, b) - loss(0, a, b) for a, b in zip([None, *own], own)])), n
         assert found[n].n_words == len(own)
+
+
+def test_license_headers_sentences_and_full_texts(spark):
+    # Made-up notices in the usual wordings.
+    header = ("This {} is free software; you can redistribute it and/or modify\nit under the terms of the GNU {} as published by\n"
+              "the Free Software Foundation; either version {} of the License, or\n(at your option) any later version.")
+    folder = os.path.join(os.path.dirname(licenses.__file__), "license_texts")
+    cases = [("GPL-2.0", header.format("program", "General Public License", "2")),
+             ("LGPL-2.1", header.format("library", "Lesser General Public License", "2.1")),
+             ("AGPL-3.0", header.format("program", "Affero General Public License", "3")),
+             ("MIT", "Copyright 2020 Foo. Licensed under the MIT License. All rights reserved."),
+             ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.")]
+    for name in sorted(os.listdir(folder)):
+        with open(os.path.join(folder, name), encoding="utf-8") as file:
+            cases.append((name.removesuffix(".txt"), file.read().replace("<copyright holder>", "Foo Ltd")))
+    docs = spark.createDataFrame([(n, text) for n, (_, text) in enumerate(cases)], "doc_id long, text string")
+    best = {}
+    for row in licenses.scan_licenses(docs).collect():
+        best[row.doc_id] = max(best.get(row.doc_id, (0, "")), (len(row.notice), row.license))
+    assert {n: name for n, (_, name) in best.items()} == {n: name for n, (name, _) in enumerate(cases)}
