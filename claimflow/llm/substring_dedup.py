@@ -1,16 +1,16 @@
-"""Remove passages that occur more than once, by relative Lempel-Ziv factors.
+"""Remove passages that occur more than once, by fingerprints of their windows.
 
-Every document is parsed against an index of all documents. The index holds the
-fingerprints of all windows of ``window`` words that may recur, in sorted blocks
-spread over the cluster. A factor is the longest stretch of a document whose
-windows are all found elsewhere in the index; since each window is looked up by
-itself, a passage is also found where one factor ends and the next begins. The
-words of the factors are the duplicate spans.
+The fingerprints of all windows of ``window`` words that may recur are grouped
+over the whole cluster, so every window is compared with those of all documents. A
+factor is the longest stretch of a document whose windows all recur; the words of
+the factors are the duplicate spans. No text is parsed against another: a greedy
+parse could miss a passage that lies across the end of one match and the start of
+the next.
 
 Most windows occur once, so a first pass asks only for each window's anchor: the
 smallest hash among its shorter word runs. Equal windows have equal anchors, and
 neighbouring windows mostly share theirs, so this pass handles a small share of
-the rows. Only windows whose anchor recurs go into the index.
+the rows. Only windows whose anchor recurs are grouped.
 
 Words are longest stretches without ASCII white space, compared exactly by
 64-bit hashes. Null and empty texts have no words. A repeated row is another place
