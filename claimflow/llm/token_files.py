@@ -2,8 +2,8 @@
 
 Documents are encoded in ascending ``doc_id`` order and cut into shards of about
 ``SHARD_TOKENS`` ids. Each shard is compressed by Re-Pair: pairs of adjacent
-symbols that are frequent in the shard are replaced by new symbols, again and
-again, until no frequent pair is left. A shard is one row of a Parquet table, so
+symbols that recur in the shard are replaced by new symbols, again and again,
+until no pair is left that is found ``MIN_PAIRS`` times. A shard is one row of a Parquet table, so
 Spark's commit protocol makes the files complete even when executors are lost:
 
 ``part, shard``      place of the shard in the order of documents
@@ -39,9 +39,8 @@ from claimflow.llm.text_batches import BATCH_BYTES, ranges, small_batches
 from claimflow.session import work_dir
 
 SHARD_TOKENS = 2_000_000
-# A pair is frequent when it makes up this share of a shard. At most as many symbols can be that
-# frequent themselves, so a square table of that size counts every frequent pair exactly.
-FREQUENT_SHARE = 1 / 4000
+# A rule takes four numbers in the file, so it pays from about as many places on.
+MIN_PAIRS = 4
 
 SHARD_SCHEMA = ("part int, shard int, part_start long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
                 "first_rule int, rules binary, rule_lengths binary, symbol_bytes int, symbols binary")
@@ -49,26 +48,20 @@ SHARD_SCHEMA = ("part int, shard int, part_start long, n_tokens long, doc_ids ar
 
 def compress(ids: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray]:
     """Re-Pair: the remaining symbols and the rules, an array of symbol pairs."""
-    symbols, rules = ids.astype(np.int32), []
-    least = max(4, int(len(ids) * FREQUENT_SHARE))
+    symbols, rules = ids.astype(np.int64), []
     while len(symbols) > 1:
-        counts = np.bincount(symbols)
-        frequent = np.flatnonzero(counts >= least)
-        n = len(frequent) + 1
-        short = np.zeros(len(counts), np.int32)
-        short[frequent] = np.arange(1, n)
-        small = short[symbols]
-        pairs = small[:-1] * np.int32(n) + small[1:]
-        pair_counts = np.bincount(pairs, minlength=n * n)
-        pair_counts[:n] = pair_counts[::n] = 0
-        chosen = _compatible(np.flatnonzero(pair_counts >= least), pair_counts, n)
+        pairs = symbols[:-1] << 32 | symbols[1:]
+        ordered = np.sort(pairs)
+        starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+        counts = np.diff(starts, append=len(ordered))
+        recurs = counts >= MIN_PAIRS
+        chosen = _compatible(ordered[starts[recurs]], counts[recurs])
         if not len(chosen):
             break
-        rule_of = np.zeros(n * n, np.int32)
-        rule_of[chosen] = first_rule + len(rules) + np.arange(len(chosen))
-        rules.extend(zip(frequent[chosen // n - 1], frequent[chosen % n - 1]))
-        new = rule_of[pairs]
-        at = np.flatnonzero(new)
+        rule = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
+        at = np.flatnonzero(chosen[rule] == pairs)
+        new = first_rule + len(rules) + rule
+        rules.extend(zip(chosen >> 32, chosen & 0xFFFFFFFF))
         # Only a pair of equal symbols can overlap itself; every second one of such a run is taken.
         run_start = np.flatnonzero(np.diff(at, prepend=-2) != 1)
         in_run = np.arange(len(at)) - np.repeat(run_start, np.diff(run_start, append=len(at)))
@@ -78,17 +71,17 @@ def compress(ids: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray]:
     return symbols, np.array(rules, np.int64).reshape(-1, 2)
 
 
-def _compatible(pairs: np.ndarray, counts: np.ndarray, n: int) -> np.ndarray:
-    """The most frequent pairs in which each symbol stands only left or only right, so that no two overlap."""
+def _compatible(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The most frequent pairs in which each symbol stands only left or only right, so that no two overlap; sorted."""
     left, right, chosen = set(), set(), []
-    for pair in pairs[np.argsort(-counts[pairs], kind="stable")].tolist():
-        a, b = divmod(pair, n)
+    for pair in pairs[np.argsort(-counts, kind="stable")].tolist():
+        a, b = pair >> 32, pair & 0xFFFFFFFF
         if a in right or b in left or (a == b and (a in left or b in right)):
             continue
         left.add(a)
         right.add(b)
         chosen.append(pair)
-    return np.array(chosen, np.int64)
+    return np.sort(np.array(chosen, np.int64))
 
 
 def rule_lengths(rules: np.ndarray, first_rule: int) -> np.ndarray:
@@ -133,7 +126,8 @@ def decode_document(shard: dict, position: int) -> np.ndarray:
 
 
 def _parts(shard: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    symbols = np.frombuffer(shard["symbols"], f"<u{shard['symbol_bytes']}").astype(np.int64)
+    packed = np.frombuffer(shard["symbols"], np.uint8).reshape(-1, shard["symbol_bytes"])
+    symbols = np.pad(packed, ((0, 0), (0, 4 - shard["symbol_bytes"]))).view("<u4").ravel().astype(np.int64)
     rules = np.frombuffer(shard["rules"], "<u4").astype(np.int64).reshape(-1, 2)
     return symbols, rules, np.frombuffer(shard["rule_lengths"], "<u4").astype(np.int64)
 
@@ -152,11 +146,11 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, end_id: int,
         def close() -> pa.RecordBatch:
             ids, counts, docs = (np.concatenate(x) for x in zip(*held))
             symbols, rules = compress(ids, first_rule)
-            width = 2 if first_rule + len(rules) <= 1 << 16 else 4
+            width = (int(first_rule + len(rules)).bit_length() + 7) // 8
             row = {"part": part, "shard": number, "part_start": written, "n_tokens": len(ids), "doc_ids": docs,
                    "doc_tokens": counts, "first_rule": first_rule, "rules": rules.astype("<u4").tobytes(),
                    "rule_lengths": rule_lengths(rules, first_rule).astype("<u4").tobytes(), "symbol_bytes": width,
-                   "symbols": symbols.astype(f"<u{width}").tobytes()}
+                   "symbols": symbols.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :width].tobytes()}
             return pa.RecordBatch.from_pylist([row], schema=_ARROW_SCHEMA)
 
         for batch in small_batches(batches, max_bytes=min(BATCH_BYTES, 2 * shard_tokens)):

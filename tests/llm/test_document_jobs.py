@@ -333,3 +333,12 @@ def test_license_headers_sentences_and_full_texts(spark):
     for row in licenses.scan_licenses(docs).collect():
         best[row.doc_id] = max(best.get(row.doc_id, (0, "")), (len(row.notice), row.license))
     assert {n: name for n, (_, name) in best.items()} == {n: name for n, (name, _) in enumerate(cases)}
+
+
+def test_passages_repeated_a_few_times_are_compressed():
+    rng = np.random.default_rng(4)
+    passage = rng.integers(0, 40_000, 300)
+    ids = np.concatenate([part for _ in range(20) for part in (rng.integers(0, 40_000, 5000), passage)])
+    symbols, rules = token_files.compress(ids, 50_000)
+    assert len(symbols) < 20 * 5000 + 20 * 30
+    assert (token_files.expand(symbols, rules, token_files.rule_lengths(rules, 50_000), 50_000) == ids).all()
