@@ -132,6 +132,20 @@ def telling_words(grams: list[str], min_dice: float) -> set[str]:
     return chosen
 
 
+def any_of(words: set[str]) -> str:
+    """A pattern for any of the words that shares their beginnings, so that a search reads each letter about once."""
+    heads: dict[str, set[str]] = {}
+    for word in words - {""}:
+        heads.setdefault(word[0], set()).add(word[1:])
+    branches = "|".join(head + any_of(rest) for head, rest in sorted(heads.items()))
+    return f"(?:{branches})?" if "" in words and heads else f"(?:{branches})" if len(heads) > 1 else branches
+
+
+def once(column: Column) -> Column:
+    """The column, made a single time: Spark neither moves filters below an explode nor repeats what is in it."""
+    return F.explode(F.array(column))
+
+
 def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES, min_dice: float = MIN_DICE) -> DataFrame:
     """Notices found: doc_id, the notice as written, the closest template's licence and their Dice coefficient."""
     known = [(name, bigrams(normal_words(text))) for name, texts in templates.items() for text in texts]
@@ -149,8 +163,8 @@ def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
     # a repeated bigram counts once, so a long unit is judged by its distinct bigrams.
     found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.explode(units).alias("notice")).where(
         F.length("notice") >= 2 * int(least))
-    telling = "|".join(sorted({w for _, grams in known for w in telling_words(grams, min_dice)}))
-    found = found.where(F.lower("notice").rlike(f"(?<![a-z0-9])(?:{telling})(?![a-z0-9])"))
+    telling = any_of({w for _, grams in known for w in telling_words(grams, min_dice)})
+    found = found.where(F.lower("notice").rlike(f"(?<![a-z0-9]){telling}(?![a-z0-9])"))
     # A sentence has a telling word only if its line or paragraph has one. Sentences within a line come from
     # the line, those that run over line ends from the paragraph, none from the whole text.
     sentences = F.split("notice", SENTENCE_END)
@@ -160,10 +174,11 @@ def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
         F.array().cast("array<string>"))
     found = found.select("doc_id", F.explode(F.concat(F.array("notice"), parts)).alias("notice"))
     words = F.filter(F.split(F.lower("notice"), "[^a-z0-9]+"), lambda w: w != "")
-    counted = found.select("doc_id", "notice", words.alias("words"))
+    # A text has fewer bigrams than words.
+    counted = found.select("doc_id", "notice", once(words).alias("words")).where(F.size("words") > least)
     pairs = F.array_distinct(F.zip_with(F.expr("slice(words, 1, greatest(size(words) - 1, 0))"),
                                         F.expr("slice(words, 2, greatest(size(words) - 1, 0))"), lambda a, b: F.concat_ws(" ", a, b)))
-    sized = counted.select("doc_id", "notice", pairs.alias("pairs")).where(F.size("pairs").between(least, most))
+    sized = counted.select("doc_id", "notice", once(pairs).alias("pairs")).where(F.size("pairs").between(least, most))
 
     def closeness(grams: list[str]) -> Column:
         low, high = size_bounds(len(grams), min_dice)
@@ -171,7 +186,7 @@ def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
         return F.when(F.size("pairs").between(low, high), 2.0 * shared / (F.size("pairs") + len(grams))).otherwise(0.0)
 
     best = F.array_max(F.array(*(F.struct(closeness(grams).alias("dice"), F.lit(name).alias("license")) for name, grams in known)))
-    return sized.select("doc_id", "notice", best.alias("best")).where(F.col("best.dice") >= min_dice).select(
+    return sized.select("doc_id", "notice", once(best).alias("best")).where(F.col("best.dice") >= min_dice).select(
         "doc_id", "notice", "best.license", "best.dice")
 
 
