@@ -31,7 +31,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.ml.feature import PCA
+from pyspark.ml.feature import PCA, Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,9 +66,8 @@ def _unit_rows(vectors: pa.Array, width: int) -> np.ndarray:
 def principal_components(vectors: DataFrame, width: int) -> np.ndarray:
     """An orthonormal basis with the directions of the largest variance first."""
     filled = F.concat(F.transform("embedding", lambda x: x.cast("double")), F.array_repeat(F.lit(0.0), F.lit(width) - F.size("embedding")))
-    norm = F.sqrt(F.aggregate("filled", F.lit(0.0), lambda total, x: total + x * x))
-    units = vectors.select(filled.alias("filled")).select(F.transform("filled", lambda x: x / norm).alias("unit"))
-    model = PCA(k=width, inputCol="unit", outputCol="turned").fit(units.select(array_to_vector("unit").alias("unit")))
+    units = Normalizer(inputCol="filled", outputCol="unit").transform(vectors.select(array_to_vector(filled).alias("filled")))
+    model = PCA(k=width, inputCol="unit", outputCol="turned").fit(units)
     return model.pc.toArray()
 
 
