@@ -90,3 +90,16 @@ def late_arrivals(dated: DataFrame, late_after_days: int = 30) -> DataFrame:
         F.count_if(lag > late_after_days).alias("late_rows"),
         F.max(lag).cast("int").alias("max_lag_days"),
     )
+
+
+def weekday_bounds(daily: DataFrame, keys: list[str], weeks: int = 4, tolerance: float = 0.5) -> DataFrame:
+    """Daily counts with what earlier weeks let expect: ``baseline``, ``lower_bound`` and ``upper_bound``.
+
+    ``daily`` has one row per ``keys`` and ``received_date`` without gaps. The baseline is the mean count on the same
+    weekday of the previous ``weeks`` weeks, and NULL for dates without that many weeks before them.
+    """
+    w = Window.partitionBy(*keys).orderBy("received_date")
+    lags = [F.lag("row_count", 7 * k).over(w) for k in range(1, weeks + 1)]
+    baseline = sum(lags[1:], lags[0]) / F.lit(float(weeks))
+    return daily.select("*", baseline.alias("baseline")).select(
+        "*", (F.col("baseline") * (1 - tolerance)).alias("lower_bound"), (F.col("baseline") * (1 + tolerance)).alias("upper_bound"))

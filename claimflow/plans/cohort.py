@@ -470,8 +470,11 @@ def run_medical_claims_long_nonblank(spark: SparkSession, root: str) -> DataFram
 
 
 def run_sort_by_patient(spark: SparkSession, root: str) -> DataFrame:
-    """The claim lines written in patient order, read back file by file in name order."""
-    return materialize(sort_by_patient(run_medical_claims_long(spark, root)), "sorted-lines")
+    """The claim lines, written so that the files in name order are sorted by patient, and returned in that order.
+
+    Spark reads large files first, so the rows that come back are put in order once more.
+    """
+    return sort_by_patient(materialize(sort_by_patient(run_medical_claims_long(spark, root)), "sorted-lines"))
 
 
 def run_stringify_columns(spark: SparkSession, root: str) -> DataFrame:

@@ -112,20 +112,20 @@ def reject_invalid_pharmacy(pharmacy: DataFrame, as_of: dt.date = AS_OF, keep: l
     return std.withColumn("reason", reason).select(*std.columns, F.col("reason").isNull().alias("valid"), "reason")
 
 
-def _one_row_per_claim(valid: DataFrame, columns: list[str]) -> DataFrame:
+def one_row_per_claim(valid: DataFrame, columns: list[str]) -> DataFrame:
     return valid.groupBy(*columns).agg(F.min("Received_At").alias("Received_At")).select(*columns, "Received_At")
 
 
 def curate_medical(medical: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     """One curated row per distinct standardised valid claim, with its earliest arrival."""
     checked = reject_invalid_medical(medical, as_of)
-    return _one_row_per_claim(checked.where("valid"), MEDICAL_STD_COLUMNS)
+    return one_row_per_claim(checked.where("valid"), MEDICAL_STD_COLUMNS)
 
 
 def curate_pharmacy(pharmacy: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     """One curated row per distinct standardised valid fill, with its earliest arrival."""
     checked = reject_invalid_pharmacy(pharmacy, as_of)
-    return _one_row_per_claim(checked.where("valid"), PHARMACY_STD_COLUMNS)
+    return one_row_per_claim(checked.where("valid"), PHARMACY_STD_COLUMNS)
 
 
 def split_layers(checked: DataFrame, path: str) -> tuple[str, str]:
@@ -158,7 +158,7 @@ def curate_job(checked: DataFrame, std_columns: list[str], out_dir: str) -> str:
     split_layers(checked, layers)
     clean = read_layers(checked.sparkSession, checked, layers).where("valid")
     mart = f"{out_dir}/mart"
-    write_parquet(_one_row_per_claim(clean, std_columns), mart)
+    write_parquet(one_row_per_claim(clean, std_columns), mart)
     return mart
 
 

@@ -121,16 +121,32 @@ def _versions(spark: SparkSession, path: str) -> list[str]:
     return sorted(complete_folders(spark, path, "version-"))
 
 
+def prepare_version(df: DataFrame, path: str) -> str:
+    """Write ``df`` as the next version of the table at ``path``, which readers don't see yet; returns its folder.
+
+    The rows can be checked there before ``release_version`` makes them current.
+    """
+    versions = _versions(df.sparkSession, path)
+    number = int(versions[-1].split("-")[1]) + 1 if versions else 1
+    folder = f"{path}/version-{number:09d}-{uuid.uuid4().hex[:8]}"
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+    return folder
+
+
+def release_version(spark: SparkSession, folder: str) -> None:
+    """Make a prepared version current: readers take a folder for complete once it holds this one empty file."""
+    jvm = spark.sparkContext._jvm
+    mark = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(mark, True).close()
+
+
 def publish(df: DataFrame, path: str) -> None:
     """Make ``df`` the current version of the table at ``path``, or leave the table as it was.
 
-    Each version is a folder of its own that readers see only once Spark has marked it complete, so a
+    Each version is a folder of its own that readers see only once it is marked complete, so a
     write that fails half-way changes nothing. Earlier versions stay for readers still using them.
     """
-    versions = _versions(df.sparkSession, path)
-    number = int(versions[-1].split("-")[1]) + 1 if versions else 1
-    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
-        f"{path}/version-{number:09d}-{uuid.uuid4().hex[:8]}")
+    release_version(df.sparkSession, prepare_version(df, path))
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:

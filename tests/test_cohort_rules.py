@@ -213,3 +213,31 @@ def test_mistyped_days_supply_does_not_overflow(spark):
     got = cohort.fill_adherence(medical, fills, spark.createDataFrame([("11",)], "ndc string"),
                                 spark.createDataFrame([("250",)], "diagnosis_code string")).collect()
     assert [r.days_covered for r in got] == [365]
+
+
+def test_sorted_lines_come_back_in_order_from_several_files(spark, mid_dir):
+    merging, packing = "spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(packing)
+    spark.conf.set(merging, "false")
+    spark.conf.set(packing, "64k")
+    try:
+        patients = [r.Patient_ID for r in cohort.run_sort_by_patient(spark, mid_dir).select("Patient_ID").collect()]
+    finally:
+        spark.conf.unset(merging)
+        spark.conf.set(packing, before)
+    known = [p for p in patients if p is not None]
+    assert known == sorted(known) and patients[len(patients) - len(known):] == known
+
+
+def test_every_column_becomes_text_that_keeps_its_value(spark):
+    import datetime as dt
+
+    from claimflow.operators.reshape import stringify_columns
+
+    rows = [(2**40, " A b ", None, 0.1 + 0.2, -1e-7, dt.datetime(2015, 1, 2, 3, 4, 5, 600)), (7, "", "nan", None, 41.0, dt.datetime(2015, 1, 2))]
+    df = spark.createDataFrame(rows, "account_id long, first_name string, last_name string, latitude double, longitude double, updated_at timestamp_ntz")
+    text = stringify_columns(df)
+    assert text.columns == df.columns and {kind for _, kind in text.dtypes} == {"string"}
+    got = [tuple(r) for r in text.collect()]
+    assert [(int(r[0]), r[1], r[2], r[3] and float(r[3]), float(r[4]), dt.datetime.fromisoformat(r[5])) for r in got] == rows
+    assert got[0][5] == "2015-01-02 03:04:05.0006"

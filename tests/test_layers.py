@@ -92,7 +92,7 @@ def test_warehouse_incremental_equals_full_and_reload_adds_nothing(spark, fills,
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
     # Re-running the load of one delivery after its progress record was lost still adds nothing.
-    warehouse._load_batch(spark, fills.where(F.to_date("Received_At") == F.lit(cut)), star, part)
+    warehouse.append_fact_rows(warehouse.new_fact_rows(spark, fills.where(F.to_date("Received_At") == F.lit(cut)), star, part), part)
     assert warehouse.read_fact(spark, part, star).count() == whole
 
     report = {r["check"]: r for r in warehouse.integrity_report(spark, part, star).collect()}
