@@ -9,26 +9,16 @@ account, and a merge that stops half-way is completed by merging the batch again
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimflow.plans.identity import ACCOUNT_COLUMNS
 from claimflow.session import materialize, work_dir
 from claimflow.sources import tables
-from claimflow.sources.files import complete_folders, prepare_version, read_published, release_version
+from claimflow.sources.buckets import bucket_of, buckets_in, read_buckets, replace_buckets
 
 HISTORY_COLUMNS = [*ACCOUNT_COLUMNS[:-1], "valid_from", "valid_to", "version", "is_current"]
 VALUE_COLUMNS = ACCOUNT_COLUMNS[1:-1]
-# Buckets of the stored table. Choose them once for the table's expected size: a bucket is what a merge rewrites at least.
-BUCKETS = 8
-# Buckets that are written side by side.
-WRITERS = 4
-
-
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("account_id"), F.lit(buckets)).cast("int")
 
 
 def distinct_versions(versions: DataFrame) -> DataFrame:
@@ -44,58 +34,29 @@ def validity_periods(versions: DataFrame) -> DataFrame:
         "*", F.col("valid_to").isNull().alias("is_current")).select(*HISTORY_COLUMNS)
 
 
-def read_account_history(spark: SparkSession, path: str, buckets: list[int] | None = None) -> DataFrame | None:
-    """The stored periods, of all accounts or those in ``buckets``; None before the first merge."""
-    names = complete_bucket_names(spark, path)
-    wanted = names if buckets is None else [n for n in names if int(n.split("-")[1]) in buckets]
-    history = None
-    for name in wanted:
-        rows = read_published(spark, f"{path}/{name}")
-        history = rows if history is None else history.unionByName(rows)
-    return history
-
-
-def complete_bucket_names(spark: SparkSession, path: str) -> list[str]:
-    """Buckets with a published version."""
-    return [f"bucket-{n}" for n in range(BUCKETS) if complete_folders(spark, f"{path}/bucket-{n}", "version-")]
-
-
 def merge_account_history(spark: SparkSession, batch: DataFrame, path: str) -> list[int]:
     """Merge a batch of account versions into the history at ``path``; returns the buckets that changed.
 
     Batches may come in any order, overlap or come twice: the periods are the same. A table has one writer at a time.
     """
-    new = distinct_versions(batch.select(*ACCOUNT_COLUMNS[:-1], F.col("updated_at").alias("valid_from")))
-    new = materialize(new.withColumn("_bucket", _bucket(BUCKETS)), "account-versions")
-    touched = [r[0] for r in new.select("_bucket").distinct().collect()]  # at most BUCKETS rows
-    stored = read_account_history(spark, path, touched)
-    if stored is not None:
-        known = stored.select("account_id", "valid_from", F.struct(*VALUE_COLUMNS).alias("_known"))
-        new = new.join(known, ["account_id", "valid_from"], "left").where(
-            F.col("_known").isNull() | (F.struct(*VALUE_COLUMNS) > F.col("_known"))).drop("_known")
-        touched = [r[0] for r in new.select("_bucket").distinct().collect()]
-        if not touched:
-            return []
-        stored = read_account_history(spark, path, touched)
-    changed = new.select(*ACCOUNT_COLUMNS[:-1], "valid_from")
+    new = materialize(distinct_versions(batch.select(*ACCOUNT_COLUMNS[:-1], F.col("updated_at").alias("valid_from"))), "account-versions")
+    bucket = bucket_of("account_id")
+    touched = buckets_in(new, bucket)
+    stored = read_buckets(spark, path, touched)
     if stored is None:
-        periods = validity_periods(changed)
-    else:
-        accounts = changed.select("account_id").distinct()
-        before = stored.join(accounts, "account_id", "left_semi").select(*changed.columns)
-        periods = validity_periods(distinct_versions(before.unionByName(changed))).unionByName(
-            stored.join(accounts, "account_id", "left_anti").select(*HISTORY_COLUMNS))
-    periods = materialize(periods.withColumn("_bucket", _bucket(BUCKETS)).repartition("_bucket", F.pmod(F.hash("account_id"), F.lit(16))),
-                          "account-periods")
-
-    def write(bucket: int) -> str:
-        return prepare_version(periods.where(F.col("_bucket") == bucket).drop("_bucket"), f"{path}/bucket-{bucket}")
-
-    with ThreadPoolExecutor(WRITERS) as pool:
-        folders = list(pool.map(write, touched))
-    for folder in folders:
-        release_version(spark, folder)
-    return sorted(touched)
+        replace_buckets(validity_periods(new), path, bucket, touched)
+        return touched
+    known = stored.select("account_id", "valid_from", F.struct(*VALUE_COLUMNS).alias("_known"))
+    new = new.join(known, ["account_id", "valid_from"], "left").where(
+        F.col("_known").isNull() | (F.struct(*VALUE_COLUMNS) > F.col("_known"))).drop("_known")
+    touched = [n for n in touched if n in buckets_in(new, bucket)]
+    if touched:
+        stored = stored.where(bucket.isin(touched))
+        accounts = new.select("account_id").distinct()
+        versions = stored.join(accounts, "account_id", "left_semi").select(*new.columns).unionByName(new)
+        others = stored.join(accounts, "account_id", "left_anti").select(*HISTORY_COLUMNS)
+        replace_buckets(validity_periods(distinct_versions(versions)).unionByName(others), path, bucket, touched)
+    return touched
 
 
 def accounts_as_of(records: DataFrame, history: DataFrame, account: str, at: str) -> DataFrame:
@@ -116,7 +77,7 @@ def run_account_history(spark: SparkSession, root: str) -> DataFrame:
     years = [r[0] for r in log.select(F.year("updated_at")).distinct().collect()]
     for year in sorted(years):
         merge_account_history(spark, log.where(F.year("updated_at") == year), path)
-    history = read_account_history(spark, path)
+    history = read_buckets(spark, path)
     return validity_periods(log.withColumnRenamed("updated_at", "valid_from")) if history is None else history
 
 

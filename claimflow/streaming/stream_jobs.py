@@ -6,13 +6,15 @@ exactly-once sink, so a stop and restart neither loses nor repeats output:
 
 * Append-only results use the file sink, whose commit log lists exactly the
   files of completed micro-batches; readers of the folder see only those.
-* Results that change as rows arrive (counts per day, alias groups) are
+* Results that change as rows arrive (counts per day) are
   written by ``foreachBatch`` as a complete snapshot per micro-batch into
   ``<target>/batch_id=<n>``. A replayed batch overwrites its own snapshot, and
   readers take the highest batch id (``read_snapshot``).
+* The alias table is updated in place by ``foreachBatch``; merging a replayed
+  batch again changes nothing.
 
 De-duplication without a time bound keeps one state entry per distinct row,
-and the stream-stream join keeps every condition line and fill. Stateful jobs
+and the stream-stream join keeps every listed line and fill. Stateful jobs
 therefore use the RocksDB state store provider unless the session names one
 (``spark.sql.streaming.stateStore.providerClass``): it keeps state on executor
 disk instead of the JVM heap and checkpoints it incrementally. A restarted
@@ -21,7 +23,6 @@ query keeps the provider recorded in its checkpoint.
 
 from __future__ import annotations
 
-import datetime as dt
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,13 +33,17 @@ from pyspark.sql.types import StructType
 from claimflow.functions import clean_ndc, is_ndc11, parse_amount, parse_claim_date
 from claimflow.operators.joins import broadcast_if_small
 from claimflow.operators.reshape import unpivot_slots
+from claimflow.plans.alias_table import update_alias_table
 from claimflow.plans.cohort import LINE_COLUMNS, listed_spellings
+from claimflow.plans.identity import contacts
 from claimflow.session import remove_folder
 from claimflow.sources import tables
-from claimflow.sources.files import complete_folders, path_exists
+from claimflow.sources.files import complete_folders
 
 # Rows arriving more than this many days after their fill date count as late.
 LATE_AFTER_DAYS = 30
+# Buckets over which the cohort stream spreads each patient's fills; it keeps the patient's lines once for each.
+PATIENT_BUCKETS = 4
 # Snapshots kept for readers that are still using an earlier one.
 KEPT_SNAPSHOTS = 3
 
@@ -185,32 +190,36 @@ def quality_monitor(spark: SparkSession, medical_source: str, pharmacy_source: s
 
 def cohort_updates(spark: SparkSession, medical_source: str, pharmacy_source: str, ndc_list: DataFrame,
                    diagnosis_list: DataFrame, target: str, checkpoint: str, max_files: int | None = None,
-                   available_now: bool = True) -> StreamingQuery:
+                   available_now: bool = True, patient_buckets: int = PATIENT_BUCKETS) -> StreamingQuery:
     """Keep the cohort pairs current as either claim table grows; code lists are static.
 
-    Both streams drop repeats in state (a late copy adds nothing), medical rows
-    become distinct condition lines, fills meet the cleaned drug list, and a
-    stream-stream join on the patient emits each new pair once. The code lists
-    are broadcast only after a bounded count proves them small.
+    Medical rows become condition lines and fills meet the cleaned drug list before anything is
+    remembered, so state holds only listed lines and fills of patients with an ID. Repeats are dropped
+    there (a late copy adds nothing), and a stream-stream join emits each new pair once. A patient's fills
+    are dealt over ``patient_buckets`` by a hash, and the lines, of which there are fewer, stand in every
+    bucket, so a very active patient is not joined by one task. The code lists are broadcast only after a
+    bounded count proves them small.
     """
     use_disk_state(spark)
-    medical = read_stream(spark, medical_source, _schema(tables.MEDICAL_COLUMNS), max_files).dropDuplicates()
-    pharmacy = read_stream(spark, pharmacy_source, _schema(tables.PHARMACY_COLUMNS), max_files).dropDuplicates()
+    medical = read_stream(spark, medical_source, _schema(tables.MEDICAL_COLUMNS), max_files)
+    pharmacy = read_stream(spark, pharmacy_source, _schema(tables.PHARMACY_COLUMNS), max_files)
     codes = broadcast_if_small(diagnosis_list.select(F.col("diagnosis_code").alias("_code")).distinct())
+    named = F.col("Patient_ID") != ""
     lines = unpivot_slots(
-        medical, ["Patient_ID", "Service_Date", "Amount_Paid", "Amount_Billed"], tables.DIAGNOSIS_SLOTS,
+        medical.where(named), ["Patient_ID", "Service_Date", "Amount_Paid", "Amount_Billed"], tables.DIAGNOSIS_SLOTS,
         "Diagnosis_Code",
     ).select(
         "Patient_ID", "Diagnosis_Code", "Service_Date",
         F.col("Amount_Paid").alias("Med_Amount_Paid"), F.col("Amount_Billed").alias("Med_Amount_Billed"),
     )
-    cond = lines.join(codes, F.col("Diagnosis_Code") == codes["_code"], "left_semi").dropDuplicates()
-    cond = cond.where(F.col("Patient_ID").isNotNull() & (F.col("Patient_ID") != ""))
+    cond = lines.join(codes, F.col("Diagnosis_Code") == codes["_code"], "left_semi").dropDuplicates().withColumn(
+        "_bucket", F.explode(F.sequence(F.lit(0), F.lit(patient_buckets - 1))))
     spellings = broadcast_if_small(listed_spellings(ndc_list))
-    fills = pharmacy.join(spellings, clean_ndc("NDC") == spellings["_list_ndc"], "inner").withColumn(
-        "NDC", F.col("_list_ndc")
-    ).drop("_list_ndc").where(F.col("Patient_ID").isNotNull() & (F.col("Patient_ID") != ""))
-    pairs = cond.join(fills, "Patient_ID", "inner").select(
+    # Repeats are judged before cleaning, so the code as sent stays until they are gone.
+    fills = pharmacy.where(named).join(spellings, clean_ndc("NDC") == spellings["_list_ndc"], "inner").dropDuplicates(
+        tables.PHARMACY_COLUMNS).withColumn("_bucket", F.pmod(F.xxhash64(*tables.PHARMACY_COLUMNS), F.lit(patient_buckets)).cast("int")
+    ).withColumn("NDC", F.col("_list_ndc")).drop("_list_ndc")
+    pairs = cond.join(fills, ["Patient_ID", "_bucket"], "inner").select(
         *LINE_COLUMNS,
         *[c for c in tables.PHARMACY_COLUMNS if c != "Patient_ID"],
         F.explode(F.sequence(F.lit(1), F.col("_spellings"))).alias("_copy"),
@@ -226,31 +235,18 @@ def _schema(columns: list[str]) -> StructType:
 def alias_updates(spark: SparkSession, accounts_source: str, inquiries_source: str, accounts_schema: StructType,
                   inquiries_schema: StructType, target: str, checkpoint: str, max_files: int | None = None,
                   available_now: bool = True) -> list[StreamingQuery]:
-    """Keep the alias table current as account versions and inquiries arrive.
+    """Keep the alias table at ``target`` current as account versions and inquiries arrive.
 
-    Two streams append arriving rows to history tables (exactly once, through
-    the file sink); after each micro-batch of either, the alias groups are
-    recomputed from the histories (current account versions and distinct
-    inquiries) and written as a new snapshot, so a newer account version can
-    merge or split groups.
+    Each micro-batch of either stream is merged into the table, which recomputes only the groups it touches; a newer
+    account version can merge or split groups. A replayed micro-batch changes nothing. Read it with ``read_alias_table``.
     """
-    from claimflow.plans.identity import alias_groups, alias_links, contacts
-
-    history = f"{target}/_history"
-    snapshots, one_at_a_time = Snapshots(f"{target}/snapshots"), threading.Lock()
-
-    def refresh(batch: DataFrame, batch_id: int, kind: str) -> None:
-        # Overwriting the batch's own folder makes a replayed micro-batch idempotent.
-        batch.write.mode("overwrite").parquet(f"{history}/{kind}/batch_id={batch_id}")
-        acc_path, inq_path = f"{history}/accounts", f"{history}/inquiries"
-        if not (path_exists(spark, acc_path) and path_exists(spark, inq_path)):
-            return
-        # Both streams refresh the same table. In turn, each later snapshot is made from later input.
-        with one_at_a_time:
-            acc = spark.read.schema(accounts_schema).parquet(acc_path)
-            inq = spark.read.schema(inquiries_schema).parquet(inq_path)
-            c = contacts(acc, inq)
-            snapshots.add(alias_groups(c, alias_links(c)), int(dt.datetime.now(dt.timezone.utc).timestamp() * 1000))
+    one_at_a_time = threading.Lock()
+    nobody = {"accounts": spark.createDataFrame([], accounts_schema), "inquiries": spark.createDataFrame([], inquiries_schema)}
+
+    def merge(batch: DataFrame, kind: str) -> None:
+        sources = nobody | {kind: batch}
+        with one_at_a_time:  # both streams write the same table
+            update_alias_table(spark, contacts(sources["accounts"], sources["inquiries"]), target)
 
     started = []
     for kind, source, schema in (("accounts", accounts_source, accounts_schema),
@@ -258,11 +254,10 @@ def alias_updates(spark: SparkSession, accounts_source: str, inquiries_source: s
         writer = (
             read_stream(spark, source, schema, max_files).writeStream
             .option("checkpointLocation", f"{checkpoint}/{kind}")
-            .foreachBatch(lambda b, i, k=kind: refresh(b, i, k))
+            .foreachBatch(lambda batch, _, kind=kind: merge(batch, kind))
         )
         query = _start(writer, available_now)
         if available_now:
-            # Drained one stream at a time, so the two refreshes never race.
             run_to_end(query)
         started.append(query)
     return started

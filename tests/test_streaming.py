@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from claimflow.operators.reshape import dedup_rows
-from claimflow.plans import cohort
+from claimflow.plans import cohort, identity
+from claimflow.plans.alias_table import read_alias_table
 from claimflow.sources import tables
 from claimflow.streaming import stream_jobs as sj
 
@@ -51,3 +54,31 @@ def test_only_the_newest_snapshots_of_a_run_are_kept(spark, scratch):
         snapshots.add(spark.range(number), number)
     assert sj.read_snapshot(spark, f"{scratch}/out").count() == 12
     assert len(sj.complete_folders(spark, f"{scratch}/out", "batch_id=")) == sj.KEPT_SNAPSHOTS
+
+
+def test_claims_off_the_lists_leave_no_state(spark, scratch):
+    """Made-up claims: no listed code, no listed drug, or no patient."""
+    med = spark.createDataFrame([("1", "999"), ("", "250"), (None, "250")], "Patient_ID string, Diagnosis_Code_1 string")
+    rx = spark.createDataFrame([("1", "999"), ("", "1234"), (None, "1234")], "Patient_ID string, NDC string")
+    for df, columns, folder in ((med, tables.MEDICAL_COLUMNS, "med"), (rx, tables.PHARMACY_COLUMNS, "rx")):
+        full = df.select(*[F.col(c) if c in df.columns else F.lit(None).cast("timestamp_ntz" if c == "Received_At" else "string").alias(c)
+                           for c in columns])
+        _split(spark, full, f"{scratch}/{folder}", 1)
+    query = sj.cohort_updates(spark, f"{scratch}/med", f"{scratch}/rx", spark.createDataFrame([("1234",)], "ndc string"),
+                              spark.createDataFrame([("250",)], "diagnosis_code string"), f"{scratch}/out", f"{scratch}/ck")
+    sj.run_to_end(query)
+    operators = [o for progress in query.recentProgress for o in progress["stateOperators"]]
+    assert operators and all(o["numRowsTotal"] == 0 for o in operators)
+
+
+def test_alias_stream_keeps_the_table_current(spark, small_dir, scratch):
+    accounts, inquiries = tables.accounts(spark, small_dir), tables.inquiries(spark, small_dir)
+    early, late = accounts.where("updated_at < '2015-09-01'"), accounts.where("updated_at >= '2015-09-01'")
+    _split(spark, inquiries, f"{scratch}/inq", 1)
+    for arriving in (late, early):  # after the first, the streams stop and go on from their checkpoints
+        _split(spark, arriving, f"{scratch}/acc", 1)
+        sj.alias_updates(spark, f"{scratch}/acc", f"{scratch}/inq", accounts.schema, inquiries.schema, f"{scratch}/out", f"{scratch}/ck")
+    everyone = identity.contacts(accounts, inquiries)
+    want = identity.alias_groups(everyone, identity.alias_links(everyone))
+    got = read_alias_table(spark, f"{scratch}/out")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
