@@ -7,6 +7,7 @@ import os
 import pytest
 
 from claimflow.plans import jobs
+from claimflow.sources import workbooks
 from claimflow.sources.files import MissingInputError, read_csv_folder, read_parquet_folder, write_csv
 from claimflow.sources.workbooks import read_workbook_sheet
 from tests.xlsx_files import write_xlsx
@@ -66,3 +67,18 @@ def test_workbook_missing_sheet_names_the_file(spark, scratch):
     write_xlsx(f"{folder}/b.xlsx", {"other": [[("s", "x")]]})
     with pytest.raises(MissingInputError, match="b.xlsx"):
         read_workbook_sheet(spark, folder, "medical_data")
+
+
+@pytest.mark.parametrize("code, dated", [
+    ("yyyy-mm-dd", True), ("[$-409]d\\-mmm\\-yy;@", True), ("mmmm", True), ("m/d/yy h:mm", True), ("General", False), ("0.00", False),
+    ("h:mm:ss", False), ("mm:ss", False), ('0 "days"', False), ("[Red]0", False), ("#,##0_d", False), ('"y"0', False)])
+def test_formats_that_show_dates(code, dated):
+    assert workbooks.is_date_format(code) == dated
+
+
+@pytest.mark.parametrize("value, from_1904, text", [
+    ("42491", False, "2016-05-01"), ("41029", True, "2016-05-01"), ("42491.75", False, "2016-05-01 18:00:00"), ("42490.999999999", False, "2016-05-01"),
+    ("61", False, "1900-03-01"), ("60", False, "60"), ("59", False, "1900-02-28"), ("1", False, "1900-01-01"), ("0", True, "1904-01-01"),
+    ("0", False, "0"), ("-5", False, "-5"), ("1e99", False, str(10**99)), ("x", False, "x")])
+def test_day_numbers_of_both_calendars(value, from_1904, text):
+    assert workbooks.date_text(value, from_1904) == text
