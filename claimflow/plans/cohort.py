@@ -157,7 +157,7 @@ def cohort_pairs(
     """One row per condition line and drug fill of the same patient; rows may repeat."""
     cond = _with_patient(condition_lines(medical, diagnosis_list))
     fills = _with_patient(_listed_fills(pharmacy, ndc_list))
-    pairs = salted_join(cond, fills, "Patient_ID")
+    pairs = salted_join(materialize(cond, "condition-lines"), materialize(fills, "cohort-fills"), "Patient_ID")
     return pairs.select(
         *LINE_COLUMNS,
         *[F.col(c) for c in pharmacy.columns if c != "Patient_ID"],
@@ -295,7 +295,7 @@ def cohort_fill_after_diagnosis(
         .distinct()
         .withColumn("_bucket", F.floor(F.unix_date("Fill_Date") / width))
     )
-    joined = salted_join(lines, drugs, ["Patient_ID", "_bucket"])
+    joined = salted_join(materialize(lines, "dated-lines"), materialize(drugs, "dated-fills"), ["Patient_ID", "_bucket"])
     days = F.datediff("Fill_Date", "Service_Date")
     return joined.where((days >= 0) & (days <= window_days)).select(
         "Patient_ID", "Diagnosis_Code", "Service_Date", "NDC", "Fill_Date", days.cast("int").alias("days_after")
