@@ -25,6 +25,15 @@ def stringify_columns(df: DataFrame) -> DataFrame:
     return df.select([F.col(c).cast("string").alias(c) for c in df.columns])
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """The same rows, with their columns made before anything that follows.
+
+    Spark moves a filter on a computed column below the projection that makes it, and there computes it a second time.
+    It moves no filter below a generator. Use this where computing is costly and all columns are needed.
+    """
+    return df.select(F.inline(F.array(F.struct("*"))))
+
+
 def unpivot_slots(
     df: DataFrame,
     ids: Sequence[str],

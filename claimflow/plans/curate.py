@@ -26,6 +26,7 @@ from claimflow.functions import (
     std_diagnosis,
     std_text,
 )
+from claimflow.operators.reshape import computed_once
 from claimflow.plans.sql_text import REJECT_MEDICAL_SQL, REJECT_PHARMACY_SQL, STD_MEDICAL_SQL, STD_PHARMACY_SQL, blank_sql
 from claimflow.session import work_dir
 from claimflow.sources import tables
@@ -118,13 +119,13 @@ def one_row_per_claim(valid: DataFrame, columns: list[str]) -> DataFrame:
 
 def curate_medical(medical: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     """One curated row per distinct standardised valid claim, with its earliest arrival."""
-    checked = reject_invalid_medical(medical, as_of)
+    checked = computed_once(reject_invalid_medical(medical, as_of))
     return one_row_per_claim(checked.where("valid"), MEDICAL_STD_COLUMNS)
 
 
 def curate_pharmacy(pharmacy: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     """One curated row per distinct standardised valid fill, with its earliest arrival."""
-    checked = reject_invalid_pharmacy(pharmacy, as_of)
+    checked = computed_once(reject_invalid_pharmacy(pharmacy, as_of))
     return one_row_per_claim(checked.where("valid"), PHARMACY_STD_COLUMNS)
 
 
