@@ -2,9 +2,8 @@
 
 The stored table is split into buckets of accounts. Merging a batch of versions reads
 and rewrites only the buckets that its new versions fall in, and in them recomputes only
-the accounts that gained a version: a late version splits the period it falls in. Each
-bucket is a published table of its own, so readers always see whole periods of an
-account, and a merge that stops half-way is completed by merging the batch again.
+the accounts that gained a version: a late version splits the period it falls in. Readers
+see all of a merge or nothing of it.
 """
 
 from __future__ import annotations
@@ -49,7 +48,7 @@ def merge_account_history(spark: SparkSession, batch: DataFrame, path: str) -> l
     known = stored.select("account_id", "valid_from", F.struct(*VALUE_COLUMNS).alias("_known"))
     new = new.join(known, ["account_id", "valid_from"], "left").where(
         F.col("_known").isNull() | (F.struct(*VALUE_COLUMNS) > F.col("_known"))).drop("_known")
-    touched = [n for n in touched if n in buckets_in(new, bucket)]
+    touched = buckets_in(new, bucket)
     if touched:
         stored = stored.where(bucket.isin(touched))
         accounts = new.select("account_id").distinct()
