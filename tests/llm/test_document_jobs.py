@@ -165,6 +165,22 @@ def test_near_duplicate_groups_equal_brute_force(monkeypatch, docs, empty, famil
         assert jaccard_join.near_duplicate_groups(empty).count() == 0
 
 
+@pytest.mark.parametrize("percent", [30, 50, 85])
+def test_small_sets_lose_no_link_at_any_threshold(spark, percent):
+    """Made-up documents of one to eight words, of which a few words are in most documents."""
+    rng = random.Random(percent)
+    texts = [" ".join(rng.sample("abcdefgh", rng.randint(1, 4)) + rng.sample([f"w{n}" for n in range(60)], rng.randint(0, 4))) for _ in range(60)]
+    texts += [f"a x{n // 2}" for n in range(24)] + ["a", "b"]
+    sets, group = [set(t.split()) for t in texts], list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) and group[a] != group[b]:
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(jaccard_join.near_duplicate_groups(frame, ngram_words=1, min_percent=percent))
+    assert [found[n].component_id for n in range(len(texts))] == group
+
+
 def test_leaked_and_reworded_questions_are_found(spark, empty):
     # Made-up questions and documents.
     question = "A train leaves the old station at 9 and travels 120 km to Norville before it meets the second train near the river"
