@@ -5,9 +5,11 @@ smoothing, so that their losses differ only by what the corpora say. A document'
 score is the mean difference of the two losses per word: the lower, the more it
 reads like the target corpus.
 
-Words and bigrams are counted by 64-bit hashes in tables that grow with the corpus
-and are joined, never collected. Only the most frequent bigrams are also sent to
-every task, which spares the join most rows; the scores are the same without that.
+Documents are grouped into blocks of some megabytes. A block asks for the counts of
+its distinct words and bigrams, packed by ranges of their 64-bit hashes. Each range
+adds up what all blocks hold and replies in the order asked, so that a count crosses
+the network once each way, and no table of bigrams is stored, joined or collected. A
+frequent word or bigram is one entry a block.
 
 Null and empty texts have no words and a null score. Rows with equal id and text
 give one result. Rows with a null id are scored by themselves. Extra columns are
@@ -17,110 +19,171 @@ not read. An empty target corpus leaves the target model uniform.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.llm.text_batches import hash_strings, keyed_texts, mix, small_batches, split_words
-from claimflow.session import materialize
+from claimflow.llm.text_batches import distinct, hash_strings, keyed_texts, mix, small_batches, split_words
 
+SMOOTHING = 100.0
+# Text of a block, and words whose counts one range adds up.
+BLOCK_BYTES = 4 << 20
+RANGE_WORDS = 2_000_000
+# Words that a task remembers having counted for the size of the vocabulary.
+SEEN_WORDS = 2_000_000
 # Stands for the word before a document's first.
 START = np.uint64(0)
-SMOOTHING = 100.0
-# A bigram is frequent if it makes up more than one in so many, so there are never more of them.
-FREQUENT = 1 << 18
+COUNTS = ("n", "t", "n_last", "t_last")
+REPLIED = pa.schema([(name, pa.int64()) for name in ("range", "block", "size")] + [(name, pa.binary()) for name in COUNTS])
+ASKED = REPLIED.append(pa.field("keys", pa.binary()))
+REPLIED_SQL = "range long, block long, size long, n binary, t binary, n_last binary, t_last binary"
+ASKED_SQL = f"{REPLIED_SQL}, keys binary"
 
 
-def bigrams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's document, the hash of the word before it and its own."""
-    words = split_words(texts)
-    word = hash_strings(words.distinct)[words.codes]
-    before = np.concatenate([[START], word[:-1]])[: len(word)]
-    before[words.offsets[:-1][np.diff(words.offsets) > 0]] = START
-    return words.doc_of_word, before, word
+@dataclass
+class Terms:
+    """A block's distinct bigrams and words, START last.
 
+    ``counts`` has a row for each of ``COUNTS``: how often a term is found in all and in target documents, and how
+    often as a document's last word. START is found once in each document that has words.
+    """
 
-def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """A key of each bigram that is never negative."""
-    return (mix(mix(before) * np.uint64(3) + word) >> np.uint64(1)).view(np.int64)
+    keys: np.ndarray
+    counts: np.ndarray
+    doc: np.ndarray
+    bigram: np.ndarray
+    word_of: np.ndarray
+    before_of: np.ndarray
 
 
-def bigram_counts(docs: DataFrame) -> DataFrame:
-    """Counts of all bigrams in all documents (``n``) and in the target ones (``t``): before, word, n, t.
+def terms_of(texts: pa.Array, in_target: np.ndarray) -> Terms:
+    """The terms of ``texts``; ``doc`` and ``bigram`` tell each word's document and bigram.
 
-    ``docs`` has columns text and in_target.
+    ``word_of`` and ``before_of`` give the places of each bigram's two words among the terms.
     """
+    words = split_words(texts)
+    doc, word = words.doc_of_word, words.codes.astype(np.int64)
+    hashes = np.append(hash_strings(words.distinct), START)
+    start = len(hashes) - 1
+    before = np.append(start, word[:-1])[: len(word)].astype(np.int64)
+    filled = np.flatnonzero(np.diff(words.offsets))
+    before[words.offsets[filled]] = start
+    pairs, first, bigram = np.unique(mix(mix(hashes)[before] * np.uint64(3) + hashes[word]), return_index=True, return_inverse=True)
+    keys = np.append(pairs, mix(hashes * np.uint64(5) + np.uint64(1)))
+    found = np.concatenate([bigram, len(pairs) + word, np.full(len(filled), len(keys) - 1)])
+    last = len(pairs) + word[words.offsets[filled + 1] - 1]
+    counts = np.array([np.bincount(places, minlength=len(keys)) for places in (
+        found, found[in_target[np.concatenate([doc, doc, filled])]], last, last[in_target[filled]])])
+    return Terms(keys, counts, doc, bigram, len(pairs) + word[first], len(pairs) + before[first])
+
+
+def corpus_size(texts: DataFrame, targets: DataFrame) -> tuple[int, int, int, int]:
+    """Distinct words, words, words of the target documents, and bytes of text."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.empty(0, np.uint64)
         for batch in small_batches(batches):
-            doc, before, word = bigrams_of(batch.column("text"))
-            target = batch.column("in_target").to_numpy(zero_copy_only=False)[doc]
-            _, first, inverse = np.unique(pair_keys(before, word), return_index=True, return_inverse=True)
+            words = split_words(batch.column("text"))
+            new = distinct(hash_strings(words.distinct))
+            new = new[~np.isin(new, seen, assume_unique=True)]
+            seen = np.concatenate([seen, new]) if len(seen) + len(new) <= SEEN_WORDS else new
+            none = np.zeros(len(new), np.int64)
+            lengths = pc.binary_length(batch.column("text")).cast(pa.int64()).to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(before[first].view(np.int64)), pa.array(word[first].view(np.int64)),
-                 pa.array(np.bincount(inverse, minlength=len(first))), pa.array(np.bincount(inverse[target], minlength=len(first)))],
-                names=["before", "word", "n", "t"])
+                [pa.array(np.arange(len(new) + batch.num_rows) < len(new)),
+                 pa.concat_arrays([pa.array(new.view(np.int64)), batch.column("doc_id")]),
+                 pa.array(np.concatenate([none, np.diff(words.offsets)])), pa.array(np.concatenate([none, lengths]))],
+                names=["is_word", "id", "words", "bytes"])
 
-    return docs.select("text", "in_target").mapInArrow(count, "before long, word long, n long, t long").groupBy("before", "word").agg(
-        F.sum("n").alias("n"), F.sum("t").alias("t"))
+    rows = texts.select("doc_id", "text").mapInArrow(count, "is_word boolean, id long, words long, bytes long")
+    marks = targets.select(F.lit(False).alias("is_word"), F.col("doc_id").alias("id"), F.lit(0).alias("words"), F.lit(0).alias("bytes"))
+    summed = rows.withColumn("in_target", F.lit(False)).unionByName(marks.withColumn("in_target", F.lit(True))).groupBy("is_word", "id").agg(
+        F.sum("words").alias("words"), F.sum("bytes").alias("bytes"), F.max("in_target").alias("in_target"))
+    return tuple(n or 0 for n in summed.agg(
+        F.count_if("is_word"), F.sum("words"), F.sum(F.when(F.col("in_target"), F.col("words"))), F.sum("bytes")).first())
 
 
-def loss_differences(counts: DataFrame) -> DataFrame:
-    """For every bigram, the target model's loss less that of the background model: pair, n, loss."""
-    # Every word ends one bigram, so the bigrams also count the words.
-    words = materialize(counts.groupBy("word").agg(F.sum("n").alias("word_n"), F.sum("t").alias("word_t")), "word-counts")
-    histories = counts.groupBy("before").agg(F.sum("n").alias("before_n"), F.sum("t").alias("before_t"))
-    size, *totals = words.agg(F.count("*"), F.sum("word_n"), F.sum("word_t")).first()
+def _pack(values: np.ndarray) -> bytes:
+    """All lowest bytes, then all next ones and so on, without zeros at the end: short where values are small."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes().rstrip(b"\0")
 
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            column = {name: batch.column(name).to_numpy() for name in batch.schema.names}
-            logs = []
-            for total, seen in zip(totals, ("n", "t")):
-                alone = (column[f"word_{seen}"] + 1) / (total + size)
-                logs.append(np.log((column[seen] + SMOOTHING * alone) / (column[f"before_{seen}"] + SMOOTHING)))
-            pair = pair_keys(column["before"].view(np.uint64), column["word"].view(np.uint64))
-            yield pa.RecordBatch.from_arrays([pa.array(pair), batch.column("n"), pa.array(logs[0] - logs[1])], names=["pair", "n", "loss"])
 
-    return counts.join(words, "word").join(histories, "before").mapInArrow(compare, "pair long, n long, loss double")
+def _unpack(column: pa.ChunkedArray, sizes: np.ndarray) -> list[np.ndarray]:
+    """The 64-bit values of every row."""
+    return [np.frombuffer(data.ljust(8 * size, b"\0"), np.uint8).reshape(8, size).T.copy().view(np.uint64).ravel()
+            for data, size in zip(column.to_pylist(), sizes.tolist())]
+
+
+def _block_terms(block: pa.Table) -> tuple[pa.Table, Terms]:
+    """The documents of a block, one of each key, and their terms."""
+    targets = block.filter(block["is_mark"])["doc_id"]
+    docs = block.filter(pc.invert(block["is_mark"])).sort_by([("doc_key", "ascending")])
+    in_target = pc.and_(pc.is_valid(docs["doc_id"]), pc.is_in(docs["doc_id"], value_set=targets.combine_chunks()))
+    return docs, terms_of(docs["text"].combine_chunks(), in_target.to_numpy().astype(bool))
 
 
 def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     """Score ``docs`` against those whose ``doc_id`` is in ``target_ids``: doc_id, n_words, score."""
     texts = keyed_texts(docs)
-    marked = texts.join(target_ids.select("doc_id").distinct().withColumn("in_target", F.lit(True)), "doc_id", "left").select(
-        "text", F.coalesce("in_target", F.lit(False)).alias("in_target"))
-    losses = materialize(loss_differences(materialize(bigram_counts(marked), "bigram-counts")), "bigram-losses")
-    total = losses.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    is_frequent = F.col("n") > total / FREQUENT
-    frequent = losses.where(is_frequent).select("pair", "loss").toArrow().sort_by("pair")
-    shared = docs.sparkSession.sparkContext.broadcast((frequent["pair"].to_numpy(), frequent["loss"].to_numpy()))
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, loss = shared.value
-        for batch in small_batches(batches):
-            doc, before, word = bigrams_of(batch.column("text"))
-            size, keys, pair = batch.num_rows, batch.column("doc_key").to_numpy(), pair_keys(before, word)
-            at = np.searchsorted(known, pair)
-            here = np.zeros(len(pair), bool)
-            inside = at < len(known)
-            here[inside] = known[at[inside]] == pair[inside]
-            sums = np.bincount(doc[here], loss[at[here]], minlength=size)
-            # A document's own row has a negative key, so it meets no bigram and rows spread evenly.
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([pair[~here], -1 - np.abs(keys >> 1)])), pa.array(np.concatenate([keys[doc[~here]], keys])),
-                 pa.array(np.concatenate([np.zeros(np.count_nonzero(~here), np.int64), np.bincount(doc, minlength=size)])),
-                 pa.array(np.concatenate([np.zeros(np.count_nonzero(~here)), sums])),
-                 pa.concat_arrays([pa.nulls(np.count_nonzero(~here), pa.int64()), batch.column("doc_id")])],
-                names=["pair", "doc_key", "n", "base", "doc_id"])
-
-    rows = texts.mapInArrow(score, "pair long, doc_key long, n long, base double, doc_id long")
-    summed = rows.join(losses.where(~is_frequent).select("pair", "loss"), "pair", "left").groupBy("doc_key").agg(
-        F.max("doc_id").alias("doc_id"), F.sum("n").alias("n_words"),
-        F.sum(F.col("base") + F.coalesce("loss", F.lit(0.0))).alias("total"))
-    return summed.select("doc_id", "n_words", F.try_divide("total", "n_words").alias("score"))
+    targets = target_ids.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id is not null")
+    vocabulary, *totals, size = corpus_size(texts, targets)
+    n_blocks, n_ranges = size // BLOCK_BYTES + 1, totals[0] // RANGE_WORDS + 1
+
+    # The target ids travel to the blocks of their documents, which spares the texts a join.
+    marks = targets.select(F.lit(0).cast("long").alias("doc_key"), "doc_id", F.lit("").alias("text"), F.lit(True).alias("is_mark"))
+    block = F.pmod(F.when(F.col("doc_id").isNull(), F.col("doc_key")).otherwise(F.xxhash64("doc_id")), F.lit(n_blocks))
+    blocks = texts.withColumn("is_mark", F.lit(False)).unionByName(marks).withColumn("block", block)
+
+    def ask(table: pa.Table) -> pa.Table:
+        _, terms = _block_terms(table)
+        order = np.argsort(terms.keys)
+        keys = terms.keys[order]
+        part = ((keys >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)).astype(np.int64)
+        bounds = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
+        cuts = list(pairwise(bounds.tolist()))
+        counts = {name: [_pack(count[a:b]) for a, b in cuts] for name, count in zip(COUNTS, terms.counts[:, order])}
+        steps = [_pack(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in cuts]
+        return pa.table({"range": part[bounds[:-1]], "block": np.full(len(cuts), table["block"][0].as_py()),
+                         "size": np.diff(bounds), "keys": steps, **counts}, schema=ASKED)
+
+    def reply(table: pa.Table) -> pa.Table:
+        sizes = table["size"].to_numpy()
+        _, term = np.unique(np.concatenate([np.cumsum(k, dtype=np.uint64) for k in _unpack(table["keys"], sizes)]), return_inverse=True)
+        cuts = list(pairwise(np.append(0, np.cumsum(sizes)).tolist()))
+        replies = {}
+        for name in COUNTS:
+            own = np.concatenate(_unpack(table[name], sizes)).view(np.int64)
+            # What the other blocks hold is mostly nothing, which packs well.
+            others = np.bincount(term, own)[term].astype(np.int64) - own
+            replies[name] = [_pack(others[a:b]) for a, b in cuts]
+        return pa.table({**{name: table[name] for name in ("range", "block", "size")}, **replies}, schema=REPLIED)
+
+    def score(table: pa.Table, replies: pa.Table) -> pa.Table:
+        found, terms = _block_terms(table)
+        replies = replies.sort_by("range")
+        sizes = replies["size"].to_numpy()
+        counts = terms.counts
+        counts[:, np.argsort(terms.keys)] += np.array([np.concatenate(_unpack(replies[name], sizes)).view(np.int64) for name in COUNTS])
+        losses = []
+        for count, last, total in zip(counts[:2], counts[2:], totals):
+            alone = (count[terms.word_of] + 1) / (total + vocabulary)
+            followed = (count - last)[terms.before_of]
+            losses.append(np.log((count[: len(alone)] + SMOOTHING * alone) / (followed + SMOOTHING)))
+        n_words = np.bincount(terms.doc, minlength=len(found))
+        sums = np.bincount(terms.doc, (losses[0] - losses[1])[terms.bigram], minlength=len(found))
+        scores = pa.array(sums / np.maximum(n_words, 1), mask=n_words == 0)
+        keys = found["doc_key"].to_numpy()
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+        return pa.table({"doc_id": found["doc_id"], "n_words": n_words, "score": scores}).take(first)
+
+    asked = blocks.groupBy("block").applyInArrow(ask, ASKED_SQL)
+    replies = asked.groupBy("range").applyInArrow(reply, REPLIED_SQL)
+    return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(score, "doc_id long, n_words long, score double")
 
 
 def run_cross_entropy_difference(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -304,9 +304,10 @@ def test_questions_full_of_names_or_numbers_are_found(spark):
     assert found == {(0, 0, False), (1, 1, False), (2, 2, False)}
 
 
-@pytest.mark.parametrize("frequent", [1, 40, 1 << 18])
-def test_scores_equal_brute_force_with_every_word(monkeypatch, spark, frequent):
-    monkeypatch.setattr(lm_score, "FREQUENT", frequent)
+@pytest.mark.parametrize("block_bytes, range_words", [(1, 200), (900, 1), (1 << 21, 2_000_000)])
+def test_scores_equal_brute_force_with_every_word(monkeypatch, spark, block_bytes, range_words):
+    monkeypatch.setattr(lm_score, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(lm_score, "RANGE_WORDS", range_words)
     rng = random.Random(2)
     # Most words are rare: a few common ones, and many that stand in one or two texts.
     texts = [" ".join(rng.choice(["the", "of", f"r{rng.randrange(900)}"]) for _ in range(60)) for _ in range(20)]
