@@ -21,9 +21,11 @@ import os
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +35,8 @@ from claimflow.llm.text_batches import ranges, small_batches, split_words
 
 NO_PAIR = np.iinfo(np.int64).max
 WORD_END = "</w>"
-# Words whose ids a worker process remembers: some 150 bytes each.
-KEPT_WORDS = 150_000
+# Pieces of words whose ids a worker process remembers: some 150 bytes each.
+KEPT_PIECES = 600_000
 PIECE = regex.compile(r"[\n\r\t]|'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 # Chunks hold no ASCII white space, so these signs can stand for a chunk's end and the special tokens.
 CHUNK_END, SPECIAL_SIGNS = "\n", "\r\t"
@@ -69,9 +71,11 @@ class WordEndBpe:
         order = np.argsort(pairs)
         self.pairs, self.ranks = pairs[order], order
         self.merged = np.array([vocab[a + b] for a, b in merges])
-        # Words met before: their place in the ragged array of ids below.
-        self.known: dict[str, int] = {}
-        self.known_ids, self.known_counts = np.empty(0, np.int64), np.empty(0, np.int64)
+        # Pieces met before: their place in the ragged array of ids below. A chunk's end has place 0 and no ids.
+        signs = dict(zip(SPECIAL_SIGNS, (i for _, i in self.specials)))
+        self.known: dict[str, int] = {sign: n for n, sign in enumerate([CHUNK_END, *signs])}
+        self.known_ids = np.array(list(signs.values()), np.int64)
+        self.known_counts = np.array([0] + [1] * len(signs), np.int64)
 
     def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge rank of each symbol pair, or NO_PAIR; a missing neighbour is -1."""
@@ -149,47 +153,42 @@ class WordEndBpe:
 
     def encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids and their number for strings without ASCII white space."""
-        joined = CHUNK_END.join(chunks.to_pylist()) + CHUNK_END if len(chunks) else ""
+        if not len(chunks):
+            return np.empty(0, np.int64), np.empty(0, np.int64)
+        whole = pa.ListArray.from_arrays(pa.array([0, len(chunks)], pa.int32()), chunks)
+        joined = pc.binary_join(whole, CHUNK_END)[0].as_py() + CHUNK_END
         for sign, (content, _) in zip(SPECIAL_SIGNS, self.specials):
             joined = joined.replace(content, sign)
         # Character by character, as the library lowers: no special form for a final sigma.
         joined = unicodedata.normalize("NFC", joined).replace("Σ", "σ").lower()
-        pieces = pa.array(PIECE.findall(joined), pa.string()).dictionary_encode()
-        codes, distinct = pieces.indices.to_numpy(zero_copy_only=False), pieces.dictionary
-        ids, counts = self.merge_words(distinct)
-        starts = np.cumsum(counts) - counts
-        known = distinct.to_pylist()
-        for sign, (_, special) in zip(SPECIAL_SIGNS, self.specials):
-            if sign in known:
-                at = known.index(sign)
-                ids[starts[at]], counts[at] = special, 1
-        end = known.index(CHUNK_END) if len(chunks) else -1
-        if end >= 0:
-            counts[end] = 0
-        piece_counts = counts[codes]
-        flat = ids[ranges(starts[codes], piece_counts)]
-        totals = np.concatenate([[0], np.cumsum(piece_counts)])[np.flatnonzero(codes == end) + 1]
+        pieces = PIECE.findall(joined)
+        place, ids, counts = self._look_up(pieces)
+        starts, piece_counts = (np.cumsum(counts) - counts)[place], counts[place]
+        flat = ids[ranges(starts, piece_counts)]
+        totals = np.concatenate([[0], np.cumsum(piece_counts)])[np.flatnonzero(place == 0) + 1]
         return flat, np.diff(totals, prepend=0)
 
-    def _look_up(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each word's place in a ragged array of ids; words not met before are encoded and, up to a bound, kept."""
-        found = [self.known.get(w, -1) for w in words]
-        place = np.array(found, np.int64)
-        new = np.flatnonzero(place < 0)
-        new_ids, new_counts = self.encode_chunks(pa.array([words[i] for i in new], pa.string()))
+    def _look_up(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each piece's place in a ragged array of ids; pieces not met before are merged and, up to a bound, kept."""
+        place = np.fromiter(map(self.known.get, pieces, repeat(-1)), np.int64, len(pieces))
+        unknown = np.flatnonzero(place < 0)
+        if not len(unknown):
+            return place, self.known_ids, self.known_counts
+        new = pa.array([pieces[i] for i in unknown], pa.string()).dictionary_encode()
+        new_ids, new_counts = self.merge_words(new.dictionary)
         before = len(self.known_counts)
-        place[new] = before + np.arange(len(new))
+        place[unknown] = before + new.indices.to_numpy(zero_copy_only=False)
         ids, counts = np.concatenate([self.known_ids, new_ids]), np.concatenate([self.known_counts, new_counts])
-        if before + len(new) <= KEPT_WORDS:
-            self.known.update((words[i], before + n) for n, i in enumerate(new))
+        if len(counts) <= KEPT_PIECES:
+            self.known.update(zip(new.dictionary.to_pylist(), range(before, len(counts))))
             self.known_ids, self.known_counts = ids, counts
         return place, ids, counts
 
     def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after another, and the number of ids of each text."""
         words = split_words(texts)
-        place, ids, counts = self._look_up(words.distinct.to_pylist())
-        starts, codes = np.cumsum(counts) - counts, place[words.codes]
+        ids, counts = self.encode_chunks(words.distinct)
+        starts, codes = np.cumsum(counts) - counts, words.codes
         word_counts = counts[codes]
         flat = ids[ranges(starts[codes], word_counts)]
         totals = np.concatenate([[0], np.cumsum(word_counts)])[words.offsets]

@@ -35,12 +35,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from claimflow.llm.bpe import load_bpe, ship_vocabulary
-from claimflow.llm.text_batches import BATCH_BYTES, ranges, small_batches
+from claimflow.llm.text_batches import ranges, small_batches
 from claimflow.session import work_dir
 
 SHARD_TOKENS = 2_000_000
 # A rule takes four numbers in the file, so it pays from about as many places on.
 MIN_PAIRS = 4
+# Cells that pairs are counted in before they are sorted, and the odd number that spreads pairs over them.
+_CELL_BITS = 21
+_CELL_MULTIPLIER = np.int64(0x1E3779B97F4A7C15)
 
 SHARD_SCHEMA = ("part int, shard int, part_start long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
                 "first_rule int, rules binary, rule_lengths binary, symbol_bytes int, symbols binary")
@@ -49,25 +52,41 @@ SHARD_SCHEMA = ("part int, shard int, part_start long, n_tokens long, doc_ids ar
 def compress(ids: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray]:
     """Re-Pair: the remaining symbols and the rules, an array of symbol pairs."""
     symbols, rules = ids.astype(np.int64), []
-    while len(symbols) > 1:
-        pairs = symbols[:-1] << 32 | symbols[1:]
+    # Whether the pair from here on may recur. One that is too rare stays so until one of its symbols is replaced.
+    may_recur = np.ones(len(symbols), bool)
+    may_recur[-1:] = False
+    while may_recur.any():
+        place = np.flatnonzero(may_recur)
+        pairs = symbols[place] << 32 | symbols[place + 1]
+        # Several pairs share a cell, so a cell met too seldom rules all of its pairs out; only the others are sorted.
+        cells = ((pairs * _CELL_MULTIPLIER).view(np.uint64) >> np.uint64(64 - _CELL_BITS)).view(np.int64)
+        often = (np.bincount(cells) >= MIN_PAIRS)[cells]
+        may_recur[place[~often]] = False
+        place, pairs = place[often], pairs[often]
         ordered = np.sort(pairs)
-        starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+        starts = np.flatnonzero(np.diff(ordered, prepend=-1))
         counts = np.diff(starts, append=len(ordered))
         recurs = counts >= MIN_PAIRS
         chosen = _compatible(ordered[starts[recurs]], counts[recurs])
         if not len(chosen):
             break
-        rule = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
-        at = np.flatnonzero(chosen[rule] == pairs)
-        new = first_rule + len(rules) + rule
-        rules.extend(zip(chosen >> 32, chosen & 0xFFFFFFFF))
+        stands_left, stands_right = np.zeros((2, first_rule + len(rules)), bool)
+        stands_left[chosen >> 32], stands_right[chosen & 0xFFFFFFFF] = True, True
+        fits = np.flatnonzero(stands_left[symbols[place]] & stands_right[symbols[place + 1]])
+        rule = np.minimum(np.searchsorted(chosen, pairs[fits]), len(chosen) - 1)
+        found = chosen[rule] == pairs[fits]
+        at, rule = place[fits[found]], rule[found]
         # Only a pair of equal symbols can overlap itself; every second one of such a run is taken.
         run_start = np.flatnonzero(np.diff(at, prepend=-2) != 1)
-        in_run = np.arange(len(at)) - np.repeat(run_start, np.diff(run_start, append=len(at)))
-        at = at[in_run % 2 == 0]
-        symbols[at] = new[at]
-        symbols = np.delete(symbols, at + 1)
+        taken = (np.arange(len(at)) - np.repeat(run_start, np.diff(run_start, append=len(at)))) % 2 == 0
+        at = at[taken]
+        symbols[at] = first_rule + len(rules) + rule[taken]
+        rules.extend(zip(chosen >> 32, chosen & 0xFFFFFFFF))
+        may_recur[at] = may_recur[np.maximum(at - 1, 0)] = True
+        kept = np.ones(len(symbols), bool)
+        kept[at + 1] = False
+        symbols, may_recur = symbols[kept], may_recur[kept]
+        may_recur[-1] = False
     return symbols, np.array(rules, np.int64).reshape(-1, 2)
 
 
@@ -153,7 +172,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, end_id: int,
                    "symbols": symbols.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :width].tobytes()}
             return pa.RecordBatch.from_pylist([row], schema=_ARROW_SCHEMA)
 
-        for batch in small_batches(batches, max_bytes=min(BATCH_BYTES, 2 * shard_tokens)):
+        for batch in small_batches(batches, max_bytes=2 * shard_tokens):
             ids, counts = bpe.encode_texts(batch.column("text"))
             held.append((np.insert(ids, np.cumsum(counts), end_id).astype(np.int32), counts + 1,
                          np.array(batch.column("doc_id").to_pylist(), object)))
