@@ -181,6 +181,26 @@ def test_small_sets_lose_no_link_at_any_threshold(spark, percent):
     assert [found[n].component_id for n in range(len(texts))] == group
 
 
+def test_a_common_phrase_makes_no_family(spark):
+    phrase = " ".join(f"common{i}" for i in range(6))
+    texts = [f"{phrase} " + " ".join(f"own{n}x{i}" for i in range(200)) for n in range(40)]
+    copies = [texts[0] + f" ending{n}" for n in range(20)]
+    sets = jaccard_join.ngram_sets(pa.array(texts + copies), 5)
+    frame = spark.createDataFrame([(n, s.view(np.int64).tolist()) for n, s in enumerate(sets)], "set_key long, tokens array<long>")
+    found = {r.set_key: r.family for r in jaccard_join.near_copy_families(frame, 80).collect()}
+    assert found == dict.fromkeys([0, *range(40, 60)], 0)
+
+
+@pytest.mark.parametrize("percent", [30, 50, 80, 85, 100])
+def test_similar_sets_share_a_segment(percent):
+    random_numbers = np.random.default_rng(percent)
+    for size in [*range(1, 40), 100, 400]:
+        lost = size * (100 - percent) // 100
+        tokens = np.sort(random_numbers.integers(0, 2**63, size).astype(np.uint64))
+        a, b = (jaccard_join.segment_keys(s, percent) for s in (tokens, tokens[lost:]))
+        assert np.intersect1d(a, b).size
+
+
 def test_leaked_and_reworded_questions_are_found(spark, empty):
     # Made-up questions and documents.
     question = "A train leaves the old station at 9 and travels 120 km to Norville before it meets the second train near the river"
