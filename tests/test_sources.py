@@ -82,3 +82,15 @@ def test_formats_that_show_dates(code, dated):
     ("0", False, "0"), ("-5", False, "-5"), ("1e99", False, str(10**99)), ("x", False, "x")])
 def test_day_numbers_of_both_calendars(value, from_1904, text):
     assert workbooks.date_text(value, from_1904) == text
+
+
+def test_code_lists_are_taken_out_of_the_workbooks_once(spark, scratch):
+    folder = f"{scratch}/books"
+    os.makedirs(folder)
+    claims = [[("i", "Patient_ID")], [("i", "p1")]]
+    write_xlsx(f"{folder}/a.xlsx", {"medical_data": claims, "pharmacy_data": claims, "ndc": [[("i", "00012")]] * 2,
+                                    "diagnosis_code": [[("i", "V571")]]})
+    medical, pharmacy, ndc, diagnoses = jobs.read_workbook_inputs(spark, folder)
+    assert [r[0] for r in ndc.collect()] == ["00012"] and [r[0] for r in diagnoses.collect()] == ["V571"]
+    assert not [f for codes in (ndc, diagnoses) for f in codes.inputFiles() if f.endswith(".xlsx")]
+    assert medical.count() == pharmacy.count() == 1
