@@ -145,3 +145,17 @@ def test_format_audits_keep_offenders_and_weigh_drugs_by_pairs(spark, scratch):
     drugs = spark.createDataFrame([("00000000001", 5), ("1-2", 3), ("123456789012", 2)], "NDC string, pairs long")
     assert tuple(quality.cohort_output_audit(drugs).first()) == (10, 5, 3, False)
     assert tuple(quality.cohort_output_audit(drugs.limit(0)).first()) == (0, 0, 0, True)
+
+
+def test_warehouse_jobs_clean_their_rows_once(spark, small_dir, monkeypatch):
+    loaded = []
+
+    def load(spark, rows, *args):
+        loaded.append(rows)
+        raise InterruptedError
+
+    monkeypatch.setattr(warehouse, "load_deliveries", load)
+    for job in (warehouse.run_warehouse_pharmacy_load, warehouse.run_warehouse_medical_load, warehouse.run_check_delta_loaded):
+        with pytest.raises(InterruptedError):
+            job(spark, small_dir)
+    assert len(loaded) == 3 and not [f for rows in loaded for f in rows.inputFiles() if small_dir in f]
