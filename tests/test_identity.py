@@ -178,6 +178,18 @@ def test_links_grow_with_contacts_not_their_pairs(spark):
     assert identity.alias_links(contact).count() < 410
 
 
+def test_links_are_searched_in_blocks_and_across_their_edges(spark):
+    rng = random.Random(5)
+    near_corner = [(f"k{n:03d}", rng.choice(["ann", "anna", "ana", "bob"]), "lee", round(rng.uniform(-0.12, 0.12), 6),
+                    round(-0.4 + rng.uniform(-0.12, 0.12), 6)) for n in range(60)]
+    contact = spark.createDataFrame(
+        near_corner, "contact_key string, first_name string, last_name string, latitude double, longitude double").cache()
+    got = {tuple(r) for r in identity.alias_groups(contact, identity.alias_links(contact)).collect()}
+    assert got == {tuple(r) for r in identity.alias_groups(contact, identity.alias_pairs(contact)).collect()}
+    cells = spark.range(64).select((F.col("id") % 8).alias("cx"), F.floor(F.col("id") / 8).alias("cy"))
+    assert identity.beyond_block(cells).count() == 25  # 64 homes fill a block; only those at its edge are copied
+
+
 def test_merging_account_versions_keeps_the_newest_in_any_order(spark, small_dir, scratch):
     versions = tables.accounts(spark, small_dir)
     newest = {tuple(r) for r in identity.current_accounts(versions).collect()}
