@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -159,3 +160,12 @@ def test_warehouse_jobs_clean_their_rows_once(spark, small_dir, monkeypatch):
         with pytest.raises(InterruptedError):
             job(spark, small_dir)
     assert len(loaded) == 3 and not [f for rows in loaded for f in rows.inputFiles() if small_dir in f]
+
+
+def test_warehouse_rows_are_cleaned_once(spark):
+    for clean, columns in ((warehouse.pharmacy_fills, tables.PHARMACY_COLUMNS), (warehouse.medical_lines, tables.MEDICAL_COLUMNS)):
+        types = ", ".join(f"{c} {'timestamp_ntz' if c == 'Received_At' else 'string'}" for c in columns)
+        claim = [None] * (len(columns) - 1) + [dt.datetime(2015, 1, 2)]
+        plan = clean(spark.createDataFrame([claim], types))._jdf.queryExecution().optimizedPlan().toString()
+        filters = [line for line in plan.splitlines() if "Filter" in line]
+        assert filters and not any("trim" in line for line in filters)
