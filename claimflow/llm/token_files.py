@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from claimflow.llm.bpe import load_bpe, ship_vocabulary
-from claimflow.llm.text_batches import ranges, small_batches
+from claimflow.llm.text_batches import small_batches
 from claimflow.session import work_dir
 
 SHARD_TOKENS = 2_000_000
@@ -51,7 +51,7 @@ SHARD_SCHEMA = ("part int, shard int, part_start long, n_tokens long, doc_ids ar
 
 def compress(ids: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray]:
     """Re-Pair: the remaining symbols and the rules, an array of symbol pairs."""
-    symbols, rules = ids.astype(np.int64), []
+    symbols, rules, next_rule = ids.astype(np.int64), [np.empty((0, 2), np.int64)], first_rule
     # Whether the pair from here on may recur. One that is too rare stays so until one of its symbols is replaced.
     may_recur = np.ones(len(symbols), bool)
     may_recur[-1:] = False
@@ -70,7 +70,7 @@ def compress(ids: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray]:
         chosen = _compatible(ordered[starts[recurs]], counts[recurs])
         if not len(chosen):
             break
-        stands_left, stands_right = np.zeros((2, first_rule + len(rules)), bool)
+        stands_left, stands_right = np.zeros((2, next_rule), bool)
         stands_left[chosen >> 32], stands_right[chosen & 0xFFFFFFFF] = True, True
         fits = np.flatnonzero(stands_left[symbols[place]] & stands_right[symbols[place + 1]])
         rule = np.minimum(np.searchsorted(chosen, pairs[fits]), len(chosen) - 1)
@@ -80,14 +80,15 @@ def compress(ids: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray]:
         run_start = np.flatnonzero(np.diff(at, prepend=-2) != 1)
         taken = (np.arange(len(at)) - np.repeat(run_start, np.diff(run_start, append=len(at)))) % 2 == 0
         at = at[taken]
-        symbols[at] = first_rule + len(rules) + rule[taken]
-        rules.extend(zip(chosen >> 32, chosen & 0xFFFFFFFF))
+        symbols[at] = next_rule + rule[taken]
+        rules.append(np.stack([chosen >> 32, chosen & 0xFFFFFFFF], axis=1))
+        next_rule += len(chosen)
         may_recur[at] = may_recur[np.maximum(at - 1, 0)] = True
         kept = np.ones(len(symbols), bool)
         kept[at + 1] = False
         symbols, may_recur = symbols[kept], may_recur[kept]
         may_recur[-1] = False
-    return symbols, np.array(rules, np.int64).reshape(-1, 2)
+    return symbols, np.concatenate(rules)
 
 
 def _compatible(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -105,29 +106,36 @@ def _compatible(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def rule_lengths(rules: np.ndarray, first_rule: int) -> np.ndarray:
     """Ids that every rule expands to; a rule refers only to earlier ones."""
-    lengths: list[int] = []
-    for a, b in rules.tolist():
-        lengths.append(sum(lengths[s - first_rule] if s >= first_rule else 1 for s in (a, b)))
-    return np.array(lengths, np.int64)
+    is_rule = rules >= first_rule
+    parts = np.where(is_rule, rules - first_rule, 0)
+    lengths = np.zeros(len(rules), np.int64)
+    unknown = np.arange(len(rules))
+    while len(unknown):  # once for each level of rules within rules
+        sizes = np.where(is_rule[unknown], lengths[parts[unknown]], 1)
+        known = sizes.all(axis=1)
+        lengths[unknown[known]] = sizes[known].sum(axis=1)
+        unknown = unknown[~known]
+    return lengths
 
 
 def expand(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, first_rule: int) -> np.ndarray:
-    """The ids that the symbols stand for."""
-    texts: list[np.ndarray] = []
-    for a, b in rules.tolist():
-        texts.append(np.concatenate([texts[s - first_rule] if s >= first_rule else np.array([s]) for s in (a, b)]))
-    # Plain ids are their own expansion, kept behind those of the rules.
-    is_rule = symbols >= first_rule
-    rule_ids = np.concatenate([*texts, np.empty(0, np.int64)]).astype(np.int64)
-    starts = np.cumsum(lengths) - lengths
-    rule = np.where(is_rule, symbols - first_rule, 0)
-    if not len(rules):
-        return symbols.astype(np.int64)
-    sizes = np.where(is_rule, lengths[rule], 1)
-    out = np.repeat(symbols.astype(np.int64), sizes)
-    inside = np.repeat(is_rule, sizes)
-    out[inside] = rule_ids[ranges(starts[rule[is_rule]], sizes[is_rule])]
-    return out
+    """The ids that the symbols stand for; only the rules that these symbols use are expanded."""
+
+    def sizes(some: np.ndarray) -> np.ndarray:
+        found = np.ones(len(some), np.int64)
+        is_rule = some >= first_rule
+        found[is_rule] = lengths[some[is_rule] - first_rule]
+        return found
+
+    taken = sizes(symbols)
+    ids, place = np.empty(int(taken.sum()), np.int64), np.cumsum(taken) - taken
+    while len(symbols):  # all rules of a level give way to their two symbols at once
+        is_rule = symbols >= first_rule
+        ids[place[~is_rule]] = symbols[~is_rule]
+        left, right = rules[symbols[is_rule] - first_rule].T
+        place = place[is_rule]
+        symbols, place = np.concatenate([left, right]), np.concatenate([place, place + sizes(left)])
+    return ids
 
 
 def decode_document(shard: dict, position: int) -> np.ndarray:

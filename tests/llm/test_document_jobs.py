@@ -92,6 +92,13 @@ def test_grammar_expands_to_the_same_ids():
         assert len(ids) < 10 or len(symbols) < len(ids)
 
 
+def test_only_rules_in_use_are_expanded():
+    rules = np.array([[7, 8]] + [[100 + n, 100 + n] for n in range(50)], np.int64)  # each rule is twice the one before
+    lengths = token_files.rule_lengths(rules, 100)
+    assert lengths.tolist() == [2 << n for n in range(51)]
+    assert token_files.expand(np.array([5, 102, 6]), rules, lengths, 100).tolist() == [5] + [7, 8] * 4 + [6]
+
+
 def test_token_files_hold_documents_in_order(spark, docs, scratch, empty):
     token_files.write_token_files(docs.where("doc_id is not null"), vocabulary(), f"{scratch}/files", end_id=2, shard_tokens=500)
     library, start = Tokenizer.from_file(vocabulary()), 0
